@@ -31,19 +31,28 @@ class DeclaredTable:
         self.path = path
         self.schema = schema
 
+    @property
+    def _marker(self) -> str:
+        return f"{self.path}/_declared"
+
     def declare(self) -> "DeclaredTable":
-        """Create the table empty if it does not exist yet; an existing table is kept."""
-        try:
-            self.spark.read.schema(self.schema).parquet(self.path).limit(0).collect()
-            exists = True
-        except Exception:
-            exists = False
-        if not exists:
-            self.spark.createDataFrame([], self.schema).write.mode("append").parquet(self.path)
+        """Record the table's schema at its path (idempotent: the same text is rewritten).
+
+        The declaration is a small text file under ``_declared`` (ignored by Parquet readers),
+        so the table can be read, empty, before its first append.
+        """
+        self.spark.createDataFrame([(self.schema.json(),)], "schema string").coalesce(1).write.mode(
+            "overwrite"
+        ).text(self._marker)
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        """The table's rows in the declared columns (partition folders are read too)."""
+        return (
+            self.spark.read.schema(self.schema)
+            .parquet(self.path)
+            .select(*[f.name for f in self.schema.fields])
+        )
 
     def conform(self, df: DataFrame) -> DataFrame:
         """Select the declared columns in order, cast to the declared types."""
