@@ -38,7 +38,7 @@ def _city_expense(cities: DataFrame, id_name: str = "city_id_visited") -> DataFr
     return cities.select(F.col("city_id").alias(id_name), "expense")
 
 
-def _percent(part: Column, whole: Column) -> Column:
+def percent_of(part: Column, whole: Column) -> Column:
     """part as a percentage of whole, in double precision, computed as (part * 100) / whole."""
     return part.cast("double") * 100.0 / whole.cast("double")
 
@@ -220,7 +220,7 @@ def share_of_total(visits: DataFrame, customers: DataFrame) -> DataFrame:
     counts = visits.groupBy("customer_id").agg(_rows().alias("n"))
     total = counts.agg(F.sum("n")).scalar()
     return counts.join(customers.select("customer_id", "customer_name"), "customer_id").select(
-        "customer_name", _percent(F.col("n"), total).alias("visit_percent")
+        "customer_name", percent_of(F.col("n"), total).alias("visit_percent")
     )
 
 
@@ -233,7 +233,7 @@ def gender_visit_share(visits: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(F.sum("n").cast("long").alias("visits"))
     )
     total = by_gender.agg(F.sum("visits")).scalar()
-    return by_gender.select("gender", "visits", _percent(F.col("visits"), total).alias("visit_percent"))
+    return by_gender.select("gender", "visits", percent_of(F.col("visits"), total).alias("visit_percent"))
 
 
 def city_expense_share(visits: DataFrame, cities: DataFrame) -> DataFrame:
@@ -249,7 +249,7 @@ def city_expense_share(visits: DataFrame, cities: DataFrame) -> DataFrame:
     )
     total = per_city.agg(F.sum("spend")).scalar()
     return per_city.select(
-        "city_id", "city_name", "spend", _percent(F.col("spend"), total).alias("spend_percent")
+        "city_id", "city_name", "spend", percent_of(F.col("spend"), total).alias("spend_percent")
     )
 
 
