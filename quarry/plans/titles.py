@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.functions.canonical import rule_array
-from quarry.operators import names
+from quarry.operators import learn, names
 from quarry.session import new_work_dir
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import ACCOUNT_TITLES, TITLE_RULES, read_table
@@ -160,3 +161,20 @@ def account_distinct_titles_approx(spark: SparkSession, data_dir: str) -> DataFr
     return names.distinct_titles_approx(
         _titles(spark, data_dir), _rules(spark, data_dir, DEFAULT_RULE_SET)
     )
+
+
+CLASSIFIER_CUTOFF = "2023-01-01"
+
+
+def title_canonical_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company names predicted from titles by a model trained on older steward-verified records.
+
+    Training: labelled records created before 2023; scored: labelled records from 2023 on.
+    """
+    titles = _titles(spark, data_dir).where(F.col("verified_canonical").isNotNull())
+    cutoff = F.lit(CLASSIFIER_CUTOFF).cast("timestamp_ntz")
+    train = titles.where(F.col("created_at") < cutoff).select("account_title", "verified_canonical")
+    score = titles.where(F.col("created_at") >= cutoff).select(
+        "record_id", "account_title", "verified_canonical"
+    )
+    return learn.title_classifier(train, score)

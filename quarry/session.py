@@ -33,12 +33,18 @@ def build_session(
     master: str = "local[*]",
     app_name: str = "quarry",
     shuffle_partitions: int = 8,
+    driver_memory: str = "8g",
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Build (or get) a SparkSession with the settings the jobs assume."""
+    """Build (or get) a SparkSession with the settings the jobs assume.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local mode runs the
+    executors inside the driver, so it is the memory of the whole job).
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
