@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.validity import valid_cities, valid_customers, valid_visits
-from quarry.operators import approx, travel
+from quarry.operators import approx, covisit, travel
 from quarry.sources.tables import TravelTables
 
 
@@ -384,3 +384,19 @@ def top_cities_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most visited city ids and their visit counts."""
     v, _, _ = _inputs(spark, data_dir)
     return approx.top_k(v, "city_id_visited", 20, "visits")
+
+
+def city_pair_co_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pair of known cities, how many distinct customers visited both."""
+    t = TravelTables(spark, data_dir)
+    return covisit.city_pair_co_visitors(valid_visits(t.visits), t.cities)
+
+
+CITY_PAIR_CO_VISITORS_SQL = f"""
+WITH {VALID_ROWS_SQL},
+p AS (SELECT DISTINCT customer_id, city_id_visited AS c FROM v
+      WHERE city_id_visited IN (SELECT city_id FROM travel_cities))
+SELECT a.c AS city_a, b.c AS city_b, count(*) AS customers
+FROM p a JOIN p b ON a.customer_id = b.customer_id AND a.c < b.c
+GROUP BY 1, 2
+"""

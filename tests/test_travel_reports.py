@@ -28,6 +28,7 @@ REPORTS = [
     (plans.first_visit_city_counts, plans.FIRST_VISIT_CITY_COUNTS_SQL),
     (plans.city_top_visitors, plans.CITY_TOP_VISITORS_SQL),
     (plans.visit_late_arrivals, plans.VISIT_LATE_ARRIVALS_SQL),
+    (plans.city_pair_co_visitors, plans.CITY_PAIR_CO_VISITORS_SQL),
 ]
 
 
@@ -38,3 +39,21 @@ def test_report_matches_sql(spark, job, sql, folder):
 
     d = data_dir(folder)
     assert_same_rows(job(spark, d), run_duckdb(sql, d))
+
+
+def test_co_visitors_with_small_chunks_and_a_hot_customer(spark, monkeypatch):
+    """Chunk boundaries inside a customer's rows and flushes of the running counts change nothing."""
+    from quarry.operators import covisit
+
+    monkeypatch.setattr(covisit, "CHUNK_ROWS", 7)
+    monkeypatch.setattr(covisit, "FLUSH_ROWS", 5)
+    # Customer 1 visits every city (twice each); the others visit a few.
+    rows = [(1, c) for c in range(10) for _ in range(2)] + [(2, 1), (2, 3), (3, 3), (3, 1), (3, 9), (4, 5)]
+    visits = spark.createDataFrame(rows, "customer_id bigint, city_id_visited bigint")
+    cities = spark.createDataFrame([(c,) for c in range(10)], "city_id bigint")
+    got = {(r.city_a, r.city_b): r.customers for r in covisit.city_pair_co_visitors(visits, cities).collect()}
+    sets = {}
+    for cu, ci in rows:
+        sets.setdefault(ci, set()).add(cu)
+    want = {(a, b): len(sets[a] & sets[b]) for a in sets for b in sets if a < b and sets[a] & sets[b]}
+    assert got == want
