@@ -53,6 +53,15 @@ def split_fields(line: Column) -> Column:
     return F.when(line.rlike(LINE_RE), tokens)
 
 
+def field_texts(line: Column) -> Column:
+    """The text of every field of a line (quotes undone, unquoted empty fields null), or null
+    when the quoting is malformed. Lines without a quote character, the usual case, take a
+    plain comma split; only lines with quotes pay for the quote-aware expression."""
+    quoted = F.transform(split_fields(line), unquote)
+    plain = F.transform(F.split(line, ",", -1), lambda t: F.nullif(t, F.lit("")))
+    return F.when(line.contains('"'), quoted).otherwise(plain)
+
+
 def unquote(token: Column) -> Column:
     """Field text: quotes removed and doubled quotes undone; an unquoted empty field is null."""
     quoted = token.startswith('"')
