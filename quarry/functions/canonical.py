@@ -70,7 +70,27 @@ def canonical(value: Column, matched: Column) -> Column:
     return F.coalesce(F.get(matched, 0)["canonical"], value)
 
 
+def first_match(value: Column, rules: Column | None = None) -> Column:
+    """The canonical of the first rule whose keyword occurs in ``value`` (null if none).
+
+    One pass over the rules that upper-cases the value once and stops testing after the first
+    hit; ``matching_rules`` is the variant that returns every match.
+    """
+    rules = F.col(RULES_COLUMN) if rules is None else rules
+    start = F.struct(
+        F.upper(value).alias("u"),
+        F.lit(None).cast("int").alias("p"),
+        F.lit(None).cast("string").alias("c"),
+    )
+
+    def step(acc: Column, r: Column) -> Column:
+        hit = acc["p"].isNull() & acc["u"].contains(r["kw"])
+        return F.when(hit, F.struct(acc["u"].alias("u"), r["priority"].alias("p"), r["canonical"].alias("c"))).otherwise(acc)
+
+    return F.aggregate(rules, start, step, lambda acc: acc["c"])
+
+
 def canonicalize(df: DataFrame, column: str, rules: Column, out: str = "canonical_title") -> DataFrame:
     """Add ``out``, the canonical form of ``column`` under ``rules`` (from ``rule_array``)."""
-    matched = matching_rules(F.col(column))
-    return with_rules(df, rules).withColumn(out, canonical(F.col(column), matched)).drop(RULES_COLUMN)
+    result = F.coalesce(first_match(F.col(column)), F.col(column))
+    return with_rules(df, rules).withColumn(out, result).drop(RULES_COLUMN)
