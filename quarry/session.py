@@ -61,8 +61,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     because a machine-local folder would not survive the loss of that machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if root and not context_dir:
+        spark.sparkContext.setCheckpointDir(root)
+    root = root or context_dir
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master

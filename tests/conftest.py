@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test data folders and a DuckDB reference runner."""
+"""Shared fixtures: one local Spark session, the test data folders and a DuckDB runner for SQL statements."""
 
 from __future__ import annotations
 

@@ -20,6 +20,7 @@ def _visit(customer, city, day, logged):
 
 
 def test_first_visit_stream_follows_late_and_tied_records(spark):
+    # Customers, cities and visits below are made up for the test.
     work = new_work_dir(spark, "stream-first-test")
     landing = f"{work}/landing"
     customers = spark.createDataFrame([(1, "Ash", "M", 30), (2, "Bo", "F", 41)], CUSTOMER.schema)
