@@ -135,3 +135,33 @@ def distinct_titles_approx(titles: DataFrame, rules: Column, rsd: float = 0.01)
     return canon.groupBy("canonical_title").agg(
         F.approx_count_distinct("account_title", rsd).alias("distinct_titles")
     )
+
+
+def shadowed_rules(titles: DataFrame, rules: DataFrame, rule_set: str) -> DataFrame:
+    """Rules that match some titles but decide none, because an earlier rule always wins.
+
+    Such rules can be removed or moved up without changing any other rule's wins. Matching runs
+    once per distinct title; counts are rows (repeats included).
+    """
+    per_title = with_rules(_title_counts(titles), rule_array(rules, rule_set))
+    matched = per_title.select(
+        F.explode(F.transform(matching_rules(F.col("account_title")), lambda r: r["priority"])).alias("priority"),
+        F.get(matching_rules(F.col("account_title")), 0)["priority"].alias("winner"),
+        "records",
+    )
+    stats = matched.groupBy("priority").agg(
+        F.sum("records").alias("matches"),
+        F.sum(F.when(F.col("priority") == F.col("winner"), F.col("records")).otherwise(0)).alias("wins"),
+    )
+    return (
+        rules_of_set(rules, rule_set)
+        .join(stats, "priority")
+        .where(F.col("wins") == 0)
+        .select(
+            F.lit(rule_set).alias("rule_set"),
+            "priority",
+            "keyword",
+            "canonical",
+            F.col("matches").cast("long").alias("matches"),
+        )
+    )

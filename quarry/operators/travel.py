@@ -366,3 +366,23 @@ def late_arrivals(visits: DataFrame, threshold_days: int = 30) -> DataFrame:
     return visits.select(
         "customer_id", "city_id_visited", "date_visited", "logged_at", days_late.alias("days_late")
     ).where(F.col("days_late") > threshold_days)
+
+
+def longest_visit_gaps(visits: DataFrame) -> DataFrame:
+    """Per customer id: the longest gap in days between consecutive distinct visit dates.
+
+    Visits are first reduced to distinct (customer, date) pairs, so the window over one
+    customer's dates holds at most one row per calendar day however many visits the customer
+    has. Customers with a single visit date have no gap and are absent.
+    """
+    days = visits.select("customer_id", "date_visited").distinct()
+    w = Window.partitionBy("customer_id").orderBy("date_visited")
+    gaps = days.select(
+        "customer_id",
+        F.lag("date_visited").over(w).alias("previous"),
+        "date_visited",
+    ).where(F.col("previous").isNotNull())
+    return gaps.groupBy("customer_id").agg(
+        F.max(F.datediff("date_visited", "previous")).alias("longest_gap_days"),
+        F.count(F.lit(1)).alias("gaps"),
+    )

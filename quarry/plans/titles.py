@@ -178,3 +178,26 @@ def title_canonical_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id", "account_title", "verified_canonical"
     )
     return learn.title_classifier(train, score)
+
+
+def title_rule_shadowed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rules that match titles but never win, with how many rows they match."""
+    return names.shadowed_rules(
+        _titles(spark, data_dir), read_table(spark, data_dir, TITLE_RULES), DEFAULT_RULE_SET
+    )
+
+
+TITLE_RULE_SHADOWED_SQL = f"""
+WITH {_rules_sql(DEFAULT_RULE_SET)},
+g AS (SELECT ut, count(*) AS records FROM t WHERE account_title IS NOT NULL GROUP BY ut),
+m AS (SELECT r.priority, g.records,
+             (SELECT min(r2.priority) FROM r r2 WHERE contains(g.ut, r2.kw)) AS winner
+      FROM g JOIN r ON contains(g.ut, r.kw)),
+s AS (SELECT priority, sum(records) AS matches,
+             sum(CASE WHEN priority = winner THEN records ELSE 0 END) AS wins
+      FROM m GROUP BY priority)
+SELECT 'default' AS rule_set, rr.priority, rr.keyword, rr.canonical, CAST(s.matches AS BIGINT) AS matches
+FROM s JOIN (SELECT DISTINCT priority, keyword, canonical FROM title_rules WHERE rule_set = 'default') rr
+  USING (priority)
+WHERE s.wins = 0
+"""

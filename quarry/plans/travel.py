@@ -400,3 +400,19 @@ SELECT a.c AS city_a, b.c AS city_b, count(*) AS customers
 FROM p a JOIN p b ON a.customer_id = b.customer_id AND a.c < b.c
 GROUP BY 1, 2
 """
+
+
+def customer_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per visiting customer id, the longest gap in days between visit dates."""
+    v, _, _ = _inputs(spark, data_dir)
+    return travel.longest_visit_gaps(v)
+
+
+CUSTOMER_VISIT_GAPS_SQL = f"""
+WITH {VALID_ROWS_SQL},
+d AS (SELECT DISTINCT customer_id, date_visited FROM v),
+g AS (SELECT customer_id, date_visited - lag(date_visited) OVER (PARTITION BY customer_id ORDER BY date_visited) AS gap
+      FROM d)
+SELECT customer_id, CAST(max(gap) AS INTEGER) AS longest_gap_days, count(*) AS gaps
+FROM g WHERE gap IS NOT NULL GROUP BY customer_id
+"""

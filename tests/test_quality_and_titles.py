@@ -23,6 +23,7 @@ REPORTS = [
     (titles.title_rule_conflicts, titles.TITLE_RULE_CONFLICTS_SQL),
     (titles.title_label_agreement, titles.TITLE_LABEL_AGREEMENT_SQL),
     (titles.account_canonical_by_source, titles.ACCOUNT_CANONICAL_BY_SOURCE_SQL),
+    (titles.title_rule_shadowed, titles.TITLE_RULE_SHADOWED_SQL),
 ]
 
 

@@ -29,6 +29,7 @@ REPORTS = [
     (plans.city_top_visitors, plans.CITY_TOP_VISITORS_SQL),
     (plans.visit_late_arrivals, plans.VISIT_LATE_ARRIVALS_SQL),
     (plans.city_pair_co_visitors, plans.CITY_PAIR_CO_VISITORS_SQL),
+    (plans.customer_visit_gaps, plans.CUSTOMER_VISIT_GAPS_SQL),
 ]
 
 
