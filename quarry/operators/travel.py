@@ -168,31 +168,37 @@ def missing_pairs(
     """Every (customer_id, city_id) pair of distinct valid ids that has no visit.
 
     The answer is a complement, so its size is customers x cities minus the visited pairs. It
-    is produced per customer from the city id list minus that customer's visited cities; the
-    city list travels as one scalar value, so its length is checked against ``max_items``
-    before the job runs. Visited lists hold at most one entry per city.
+    is produced per customer from a city id list minus that customer's visited cities. A city
+    list travels as one scalar value of at most about ``max_items`` ids: larger city tables are
+    cut into that many hash blocks, each handled the same way, and the blocks' rows are united.
+    Visited lists hold at most one entry per city of the block.
     """
     city_ids = cities.select("city_id").distinct()
     n_items = city_ids.count()
-    if n_items > max_items:
-        raise ValueError(
-            f"{n_items} distinct cities exceed the bound of {max_items} for missing_pairs"
-        )
-    all_items = city_ids.agg(F.array_sort(F.collect_list("city_id"))).scalar()
-    visited = (
-        visits.select("customer_id", F.col("city_id_visited").alias("city_id"))
-        .distinct()
-        .groupBy("customer_id")
-        .agg(F.collect_list("city_id").alias("seen"))
-    )
+    blocks = max(1, -(-n_items // max_items))
     entity_ids = customers.select("customer_id").distinct()
-    per_entity = entity_ids.join(visited, "customer_id", "left")
-    return per_entity.select(
-        "customer_id",
-        F.explode(
-            F.array_except(all_items, F.coalesce("seen", F.array().cast("array<bigint>")))
-        ).alias("city_id"),
-    )
+    seen_pairs = visits.select("customer_id", F.col("city_id_visited").alias("city_id")).distinct()
+    empty = F.array().cast("array<bigint>")
+    parts = []
+    for b in range(blocks):
+        in_block = F.pmod(F.xxhash64("city_id"), F.lit(blocks)) == b
+        block_ids = city_ids.where(in_block).agg(F.array_sort(F.collect_list("city_id"))).scalar()
+        visited = (
+            seen_pairs.where(in_block)
+            .groupBy("customer_id")
+            .agg(F.collect_list("city_id").alias("seen"))
+        )
+        per_entity = entity_ids.join(visited, "customer_id", "left").withColumn("_block", block_ids)
+        parts.append(
+            per_entity.select(
+                "customer_id",
+                F.explode(F.array_except("_block", F.coalesce("seen", empty))).alias("city_id"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def cities_never_visited(visits: DataFrame, cities: DataFrame) -> DataFrame:

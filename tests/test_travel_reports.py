@@ -58,3 +58,17 @@ def test_co_visitors_with_small_chunks_and_a_hot_customer(spark, monkeypatch):
         sets.setdefault(ci, set()).add(cu)
     want = {(a, b): len(sets[a] & sets[b]) for a in sets for b in sets if a < b and sets[a] & sets[b]}
     assert got == want
+
+
+def test_missing_pairs_in_blocks_equals_one_block(spark, sf0001):
+    """Cutting the city list into hash blocks gives the same pairs as one list."""
+    from quarry.functions.validity import valid_cities, valid_customers, valid_visits
+    from quarry.operators import travel
+
+    v = valid_visits(spark.read.parquet(f"{sf0001}/travel_visits.parquet"))
+    cu = valid_customers(spark.read.parquet(f"{sf0001}/travel_customers.parquet"))
+    ci = valid_cities(spark.read.parquet(f"{sf0001}/travel_cities.parquet"))
+    whole = travel.missing_pairs(v, cu, ci).collect()
+    blocked = travel.missing_pairs(v, cu, ci, max_items=300).collect()
+    assert sorted(whole) == sorted(blocked)
+    assert len(whole) > 0
