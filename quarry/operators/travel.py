@@ -353,16 +353,14 @@ def city_top_visitors(visits: DataFrame, known_city_ids: DataFrame, top: int = 3
     comes first, so each window partition holds one row per (city, customer); the rank filter
     lets Spark cut every partition to its top rows before the window's shuffle.
     """
-    counts = (
-        visits.groupBy(F.col("city_id_visited").alias("city_id"), "customer_id")
-        .agg(_rows().alias("visits"))
-        .join(known_city_ids.select("city_id").distinct(), "city_id", "left_semi")
+    counts = visits.groupBy(F.col("city_id_visited").alias("city_id"), "customer_id").agg(
+        _rows().alias("visits")
     )
     w = Window.partitionBy("city_id").orderBy(F.desc("visits"))
-    return (
-        counts.withColumn("visit_rank", F.rank().over(w))
-        .where(F.col("visit_rank") <= top)
-        .select("city_id", "customer_id", "visits", F.col("visit_rank").cast("int"))
+    ranked = counts.withColumn("visit_rank", F.rank().over(w)).where(F.col("visit_rank") <= top)
+    # Ranks are per city, so unknown cities can be dropped after ranking, on the small result.
+    return ranked.join(known_city_ids.select("city_id").distinct(), "city_id", "left_semi").select(
+        "city_id", "customer_id", "visits", F.col("visit_rank").cast("int")
     )
 
 
