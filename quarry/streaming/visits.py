@@ -169,31 +169,73 @@ class CustomerVisitCountStream(_VisitJob):
         )
 
 
+# Customers share state in hash buckets: one Python call per bucket and micro-batch handles all
+# of the bucket's customers with vectorised pandas, instead of one call per customer.
+FIRST_VISIT_BUCKETS = 256
+
 FIRST_VISIT_STATE = StructType(
-    [StructField("first_date", DateType()), StructField("cities", ArrayType(LongType()))]
+    [
+        StructField("customer_ids", ArrayType(LongType())),
+        StructField("first_dates", ArrayType(DateType())),
+        StructField("cities", ArrayType(ArrayType(LongType()))),
+    ]
 )
 
+_OUT_COLUMNS = ["customer_id", "city_id_visited", "first_visited"]
+
 
 def _first_visit_update(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Fold a customer's new visits into (earliest date, cities visited on it with repeats)."""
-    best, cities = (state.get[0], list(state.get[1])) if state.exists else (None, [])
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        m = pdf["date_visited"].min()
-        at_min = pdf.loc[pdf["date_visited"] == m, "city_id_visited"].astype("int64").tolist()
-        if best is None or m < best:
-            best, cities = m, at_min
-        elif m == best:
-            cities.extend(at_min)
-    state.update((best, cities))
+    """Fold new visits into the bucket's (customer, earliest date, cities on that date) table.
+
+    Emits the full answer of every customer whose answer changed: a new earliest date replaces
+    the customer's rows; visits on the same date add rows; later visits change nothing.
+    """
+    if state.exists:
+        ids, dates, cities = state.get
+        known = pd.DataFrame({"customer_id": list(ids), "first": list(dates), "cities": list(cities)})
+    else:
+        known = pd.DataFrame({"customer_id": [], "first": [], "cities": []})
+    new = pd.concat(list(batches), ignore_index=True)
+    if new.empty:
+        yield pd.DataFrame({c: [] for c in _OUT_COLUMNS})
+        return
+    batch_min = new.groupby("customer_id")["date_visited"].min().rename("bmin")
+    new = new.join(batch_min, on="customer_id")
+    at_min = new[new["date_visited"] == new["bmin"]]
+    found = (
+        at_min.groupby("customer_id")
+        .agg(bmin=("bmin", "first"), bcities=("city_id_visited", list))
+        .reset_index()
+    )
+    merged = found.merge(known, on="customer_id", how="left")
+    earlier = merged["first"].isna() | (merged["bmin"] < merged["first"])
+    same = ~earlier & (merged["bmin"] == merged["first"])
+    changed = merged[earlier | same].copy()
+    changed["new_first"] = changed["bmin"]
+    changed["new_cities"] = [
+        (list(old) if is_same else []) + list(add)
+        for old, add, is_same in zip(changed["cities"], changed["bcities"], same[earlier | same])
+    ]
+    kept = known[~known["customer_id"].isin(changed["customer_id"])]
+    replaced = changed[["customer_id", "new_first", "new_cities"]].rename(
+        columns={"new_first": "first", "new_cities": "cities"}
+    )
+    updated = pd.concat([kept, replaced], ignore_index=True)
+    state.update(
+        (
+            [int(x) for x in updated["customer_id"]],
+            list(updated["first"]),
+            [[int(c) for c in cs] for cs in updated["cities"]],
+        )
+    )
+    out = changed[["customer_id", "new_first", "new_cities"]].explode("new_cities")
     yield pd.DataFrame(
         {
-            "customer_id": [key[0]] * len(cities),
-            "city_id_visited": cities,
-            "first_visited": [best] * len(cities),
+            "customer_id": out["customer_id"].astype("int64"),
+            "city_id_visited": out["new_cities"].astype("int64"),
+            "first_visited": out["new_first"],
         }
     )
 
@@ -201,9 +243,11 @@ def _first_visit_update(
 class FirstVisitStream(_VisitJob):
     """Each customer's earliest visit date and the cities of the visits on it.
 
-    Custom state per customer (``applyInPandasWithState``): the earliest date and the city ids of
-    that date's visits. A late visit with an earlier date replaces the answer; one with an equal
-    date adds rows. A customer's rows in one micro-batch are bounded by the batch size.
+    Custom state (``applyInPandasWithState``) per hash bucket of customers: each customer's
+    earliest date and the city ids of that date's visits. A late visit with an earlier date
+    replaces the answer; one with an equal date adds rows. One call per bucket and micro-batch
+    works on all of the bucket's customers at once; a bucket's input in one micro-batch is
+    bounded by the batch size, and its state by the customers that hash to it.
     """
 
     output_schema = StructType(
@@ -216,8 +260,9 @@ class FirstVisitStream(_VisitJob):
     key = ("customer_id",)
 
     def updates(self, visits: DataFrame) -> DataFrame:
-        return visits.select("customer_id", "city_id_visited", "date_visited").groupBy(
-            "customer_id"
+        bucket = F.pmod(F.xxhash64("customer_id"), F.lit(FIRST_VISIT_BUCKETS)).alias("bucket")
+        return visits.select(bucket, "customer_id", "city_id_visited", "date_visited").groupBy(
+            "bucket"
         ).applyInPandasWithState(
             _first_visit_update,
             self.output_schema,
