@@ -56,26 +56,25 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written state, from ``spark.checkpoint.dir``.
 
-    A local-mode session without the setting gets a new folder under the system temp folder,
-    which is then registered as its checkpoint folder. A cluster session without it is an error,
-    because a machine-local folder would not survive the loss of that machine.
+    The setting is read from the session and also registered as the context's checkpoint folder
+    if the context has none yet. A local-mode session without the setting gets a new folder
+    under the system temp folder as its context checkpoint folder. A cluster session without it
+    is an error, because a machine-local folder would not survive the loss of that machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context_dir = spark.sparkContext.getCheckpointDir()
-    if root and not context_dir:
-        spark.sparkContext.setCheckpointDir(root)
-    root = root or context_dir
     if root:
+        if not context_dir:
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if context_dir:
+        return context_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write need a shared folder on a cluster"
         )
-    root = tempfile.mkdtemp(prefix="quarry-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
