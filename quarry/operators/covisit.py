@@ -57,8 +57,14 @@ def _chunk_pair_counts(entity: np.ndarray, item: np.ndarray) -> pd.DataFrame:
     a_rows = np.repeat(np.arange(n), partners)
     first_partner = np.repeat(np.cumsum(partners) - partners, partners)
     b_rows = a_rows + 1 + (np.arange(total) - first_partner)
-    pairs = np.stack([item[a_rows], item[b_rows]], axis=1)
-    uniq, counts = np.unique(pairs, axis=0, return_counts=True)
+    a, b = item[a_rows], item[b_rows]
+    if item.min() >= 0 and item.max() < 2**31:
+        # Both ids fit in 31 bits: count one packed 64-bit code per pair (a fast 1-d unique).
+        codes, counts = np.unique((a.astype(np.int64) << 32) | b, return_counts=True)
+        return pd.DataFrame(
+            {"item_a": codes >> 32, "item_b": codes & 0xFFFFFFFF, "n": counts.astype("int64")}
+        )
+    uniq, counts = np.unique(np.stack([a, b], axis=1), axis=0, return_counts=True)
     return pd.DataFrame({"item_a": uniq[:, 0], "item_b": uniq[:, 1], "n": counts.astype("int64")})
 
 
