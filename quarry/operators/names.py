@@ -144,14 +144,16 @@ def shadowed_rules(titles: DataFrame, rules: DataFrame, rule_set: str) -> DataFr
     once per distinct title; counts are rows (repeats included).
     """
     per_title = with_rules(_title_counts(titles), rule_array(rules, rule_set))
+    # Position 0 of a title's matching rules is the winner, so one pass gives both counts.
     matched = per_title.select(
-        F.explode(F.transform(matching_rules(F.col("account_title")), lambda r: r["priority"])).alias("priority"),
-        F.get(matching_rules(F.col("account_title")), 0)["priority"].alias("winner"),
+        F.posexplode(F.transform(matching_rules(F.col("account_title")), lambda r: r["priority"])).alias(
+            "pos", "priority"
+        ),
         "records",
     )
     stats = matched.groupBy("priority").agg(
         F.sum("records").alias("matches"),
-        F.sum(F.when(F.col("priority") == F.col("winner"), F.col("records")).otherwise(0)).alias("wins"),
+        F.sum(F.when(F.col("pos") == 0, F.col("records")).otherwise(0)).alias("wins"),
     )
     return (
         rules_of_set(rules, rule_set)

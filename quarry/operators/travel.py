@@ -181,18 +181,18 @@ def missing_pairs(
     empty = F.array().cast("array<bigint>")
     parts = []
     for b in range(blocks):
-        in_block = F.pmod(F.xxhash64("city_id"), F.lit(blocks)) == b
+        in_block = F.pmod(F.xxhash64("city_id"), F.lit(blocks)) == b if blocks > 1 else F.lit(True)
         block_ids = city_ids.where(in_block).agg(F.array_sort(F.collect_list("city_id"))).scalar()
         visited = (
             seen_pairs.where(in_block)
             .groupBy("customer_id")
             .agg(F.collect_list("city_id").alias("seen"))
         )
-        per_entity = entity_ids.join(visited, "customer_id", "left").withColumn("_block", block_ids)
+        per_entity = entity_ids.join(visited, "customer_id", "left")
         parts.append(
             per_entity.select(
                 "customer_id",
-                F.explode(F.array_except("_block", F.coalesce("seen", empty))).alias("city_id"),
+                F.explode(F.array_except(block_ids, F.coalesce("seen", empty))).alias("city_id"),
             )
         )
     out = parts[0]
