@@ -45,16 +45,68 @@ class BatchAppend(_BatchFolders):
 
 
 class Changelog(_BatchFolders):
-    """Keyed micro-batch updates; ``current()`` keeps each key's latest batch."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: tuple[str, ...]):
+    """Keyed micro-batch updates; ``current()`` keeps each key's latest batch.
+
+    Every ``compact_every`` batches the current rows are also written as a snapshot under
+    ``_snapshot/upto=<batch>`` (a folder Parquet readers of the log skip). ``current()`` then
+    reads the newest snapshot plus only the batch folders after it, pruned by folder name, so
+    its cost stays bounded by the key count and the recent batches. Nothing is deleted; a
+    replayed batch rewrites its own folder and, if due, the same snapshot.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: tuple[str, ...],
+        compact_every: int = 16,
+    ):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self.compact_every = compact_every
 
-    def current(self) -> DataFrame:
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.path}/_snapshot"
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        super().write(df, batch_id)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def compact(self, upto: int) -> None:
+        """Write the current rows as of batch ``upto`` as a snapshot, built from the previous
+        snapshot and the batches after it."""
+        self._latest(self._since_snapshot(upto, before=upto)).write.mode("overwrite").parquet(
+            f"{self._snapshots}/upto={upto}"
+        )
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(*self.key).agg(F.max(BATCH).alias(BATCH))
+        return rows.join(newest, [*self.key, BATCH])
+
+    def _since_snapshot(self, last: int | None, before: int | None = None) -> DataFrame:
+        """Rows of the newest snapshot older than ``before`` plus the batches after it, up to
+        batch ``last`` (all batches when None)."""
+        upto = None
+        try:
+            snaps = self.spark.read.parquet(self._snapshots)
+            if before is not None:
+                snaps = snaps.where(F.col("upto") < before)
+            upto = snaps.agg(F.max("upto")).first()[0]
+        except Exception:
+            upto = None
         rows = self.all_rows()
-        latest = rows.groupBy(*self.key).agg(F.max(BATCH).alias(BATCH))
-        return rows.join(latest, [*self.key, BATCH]).drop(BATCH)
+        if last is not None:
+            rows = rows.where(F.col(BATCH) <= last)
+        if upto is None:
+            return rows
+        base = self.spark.read.schema(self.schema).parquet(f"{self._snapshots}/upto={int(upto)}")
+        return base.unionByName(rows.where(F.col(BATCH) > int(upto)))
+
+    def current(self) -> DataFrame:
+        return self._latest(self._since_snapshot(None)).drop(BATCH)
 
 
 def run_available(

@@ -70,3 +70,17 @@ def test_changelog_replay_replaces_a_batch(spark):
     log.write(spark.createDataFrame([(1, 6)], schema), 1)
     log.write(spark.createDataFrame([(1, 9)], schema), 1)  # replay of batch 1 with other output
     assert sorted(tuple(r) for r in log.current().collect()) == [(1, 9), (2, 7)]
+
+
+def test_changelog_snapshots_give_the_same_current_rows(spark):
+    schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
+    base = new_work_dir(spark, "changelog-snapshots")
+    plain = Changelog(spark, f"{base}/plain", schema, ("k",), compact_every=0)
+    compacted = Changelog(spark, f"{base}/compacted", schema, ("k",), compact_every=2)
+    for batch in range(7):
+        rows = [(k, batch * 10 + k) for k in range(batch % 3, 6, 2)]
+        for log in (plain, compacted):
+            log.write(spark.createDataFrame(rows, schema), batch)
+    compacted.write(spark.createDataFrame([(1, 99)], schema), 6)  # replay of the last batch
+    plain.write(spark.createDataFrame([(1, 99)], schema), 6)
+    assert sorted(map(tuple, compacted.current().collect())) == sorted(map(tuple, plain.current().collect()))
