@@ -44,3 +44,22 @@ def salted_filter_join(
         _SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
     )
     return salted.join(spread, [*keys, _SALT], how).drop(_SALT)
+
+
+def salted_inner_join(
+    big: DataFrame,
+    small: DataFrame,
+    keys: list[str],
+    salt: Column | None = None,
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """Inner equi-join where each small row is repeated once per bucket and each big row meets
+    only its own bucket's copy, so the result equals the plain join while a hot key of ``big``
+    is shared by ``buckets`` tasks. Useful where adaptive execution is unavailable, such as the
+    stream-static joins of a streaming query."""
+    chosen = row_salt(big.columns, buckets) if salt is None else salt
+    salted = big.withColumn(_SALT, chosen.cast("long"))
+    spread = small.withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
+    )
+    return salted.join(spread, [*keys, _SALT]).drop(_SALT)

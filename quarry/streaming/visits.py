@@ -28,6 +28,7 @@ from pyspark.sql.types import (
 
 from quarry.contracts import VISIT
 from quarry.functions.validity import valid_cities, valid_customers, valid_visits
+from quarry.operators.joins import salted_inner_join
 from quarry.operators.travel import percent_of
 from quarry.streaming.changelog import Changelog, run_available
 
@@ -123,8 +124,9 @@ class CustomerExpenseStream(_VisitJob):
 
     def updates(self, visits: DataFrame) -> DataFrame:
         expense = valid_cities(self.cities).select(F.col("city_id").alias("city_id_visited"), "expense")
+        # Adaptive execution does not run inside a stream, so a hot city is salted explicitly.
         return (
-            visits.join(expense, "city_id_visited")
+            salted_inner_join(visits, expense, ["city_id_visited"])
             .groupBy("customer_id")
             .agg(F.sum("expense").alias("total_expenditure"))
         )
