@@ -52,7 +52,7 @@ def title_classifier(
     """``score`` with ``predicted_canonical``, learnt from ``train``'s titles and labels."""
     indexer = StringIndexer(inputCol=label_col, outputCol="label", handleInvalid="keep")
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", maxIter=100, regParam=1e-3, elasticNetParam=0.0,
+        featuresCol="features", labelCol="label", maxIter=40, regParam=1e-3, elasticNetParam=0.0,
         family="multinomial",
     )
     pipeline = Pipeline(stages=[*_title_features(title_col), indexer, lr])
