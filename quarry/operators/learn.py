@@ -83,7 +83,7 @@ def trip_amount_model(train: DataFrame, score: DataFrame, label_col: str = "tota
     """``score`` with ``predicted_total`` from trees trained on ``train`` (label not used in scoring)."""
     assemble = VectorAssembler(inputCols=list(TRIP_FEATURES), outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(
-        featuresCol="features", labelCol=label_col, maxIter=40, maxDepth=5, stepSize=0.1, seed=7
+        featuresCol="features", labelCol=label_col, maxIter=25, maxDepth=5, stepSize=0.1, seed=7
     )
     model = Pipeline(stages=[assemble, gbt]).fit(trip_features(train))
     scored = model.transform(trip_features(score))
