@@ -1,4 +1,4 @@
-"""Declared file tables, appends and the JDBC sink.
+"""Declared file tables and their appends (the database target is in ``quarry.sources.jdbc``).
 
 A declared table is a Parquet folder whose schema is fixed when it is declared, so a later
 append of a wrong shape fails instead of silently evolving the table. File appends become
@@ -79,14 +79,3 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new Parquet table at ``path`` and return the table read back."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str], partitions: int = 8) -> None:
-    """Append rows to an existing relational table through JDBC, ``partitions`` connections wide."""
-    (
-        df.repartition(partitions)
-        .write.mode("append")
-        .option("batchsize", properties.get("batchsize", "10000"))
-        .option("isolationLevel", properties.get("isolationLevel", "READ_COMMITTED"))
-        .jdbc(url, table, properties={k: v for k, v in properties.items() if k not in ("batchsize",)})
-    )
