@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quarry.operators.joins import salted_filter_join
+from quarry.operators.joins import filter_join
 
 PAIR_SCHEMA = StructType(
     [
@@ -124,8 +124,8 @@ def co_occurrence(pairs: DataFrame, entity: str, item: str, partitions: int | No
 def city_pair_co_visitors(visits: DataFrame, known_city_ids: DataFrame) -> DataFrame:
     """Pairs of known city ids (city_a < city_b) and how many distinct customers visited both."""
     known = known_city_ids.select(F.col("city_id").alias("city_id_visited")).distinct()
-    # Salted, because one city may hold a large share of all visits.
-    scoped = salted_filter_join(visits.select("customer_id", "city_id_visited"), known, ["city_id_visited"])
+    # One city may hold a large share of all visits: broadcast the known ids if few, else salt.
+    scoped = filter_join(visits.select("customer_id", "city_id_visited"), known, ["city_id_visited"])
     return co_occurrence(scoped, "customer_id", "city_id_visited").select(
         F.col("item_a").alias("city_a"), F.col("item_b").alias("city_b"), F.col("n").alias("customers")
     )

@@ -1,4 +1,4 @@
-"""Skew-proof filtering joins.
+"""Skew-proof filtering joins: a checked broadcast, else salting.
 
 A semi- or anti-join of a large table against a set of keys shuffles the large table by key, so
 one key holding a third of the rows lands in one task. When the key side is the output of an
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 SALT_BUCKETS = 32
 _SALT = "_salt"
+# Largest key set that is broadcast: keys are short (ids, file names), so this stays tens of MB.
+BROADCAST_KEY_ROWS = 200_000
 
 
 def row_salt(columns: list[str], buckets: int = SALT_BUCKETS) -> Column:
@@ -63,3 +65,27 @@ def salted_inner_join(
         _SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
     )
     return salted.join(spread, [*keys, _SALT]).drop(_SALT)
+
+
+def filter_join(
+    big: DataFrame,
+    small: DataFrame,
+    keys: list[str],
+    how: str = "left_semi",
+    salt: Column | None = None,
+    buckets: int = SALT_BUCKETS,
+    broadcast_rows: int = BROADCAST_KEY_ROWS,
+) -> DataFrame:
+    """Semi- or anti-join ``big`` against the keys of ``small``, never funnelling a hot key.
+
+    The distinct keys are checkpointed to the shared checkpoint folder (computed once) and
+    counted, stopping at ``broadcast_rows + 1``. A key set within that bound is broadcast, so
+    the large side is not shuffled at all; a larger one falls back to ``salted_filter_join``.
+    """
+    from quarry.session import checkpoint_root
+
+    checkpoint_root(big.sparkSession)
+    key_set = small.select(*keys).distinct().checkpoint(eager=True)
+    if key_set.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return big.join(F.broadcast(key_set), keys, how)
+    return salted_filter_join(big, key_set, keys, how, salt=salt, buckets=buckets)

@@ -3,7 +3,8 @@
 * ``row_violations``: one row per (row, broken rule); a narrow transformation, no shuffle.
 * ``key_violations``: keys held by more than one row; a partially aggregated count.
 * ``orphan_references``: fact rows naming an entity that does not exist; the missing keys are
-  found among distinct fact keys, then their rows are picked with a salted semi-join.
+  found among distinct fact keys, then their rows are picked with a checked broadcast or,
+  beyond its bound, a salted semi-join.
 * ``exact_duplicates``: rows recorded more than once; a count over all columns (nulls equal).
 * ``dedup_by_key``: one row per key when rows sharing a key are copies.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.contracts import Contract
-from quarry.operators.joins import salted_filter_join
+from quarry.operators.joins import filter_join
 
 
 def row_violations(df: DataFrame, contract: Contract, rules: tuple[str, ...] | None = None) -> DataFrame:
@@ -49,12 +50,12 @@ def orphan_references(
     parts = []
     for label, fact_col, dim, dim_col in references:
         # Find the missing keys on distinct values first (a hot key costs one row per task),
-        # then pick their fact rows with a salted semi-join.
+        # then pick their fact rows (broadcast if the missing set is small, else salted).
         fact_keys = facts.select(fact_col).distinct()
         dim_keys = dim.select(F.col(dim_col).alias(fact_col))
         missing = fact_keys.join(dim_keys, fact_col, "left_anti")
         parts.append(
-            salted_filter_join(facts, missing, [fact_col]).select(
+            filter_join(facts, missing, [fact_col]).select(
                 *facts.columns, F.lit(label).alias("missing")
             )
         )
