@@ -35,15 +35,22 @@ class DeclaredTable:
     def _marker(self) -> str:
         return f"{self.path}/_declared"
 
+    def _declared(self) -> bool:
+        """Whether the declaration file exists (a file-system lookup, no Spark job)."""
+        sc = self.spark.sparkContext
+        marker = sc._jvm.org.apache.hadoop.fs.Path(self._marker)
+        return bool(marker.getFileSystem(sc._jsc.hadoopConfiguration()).exists(marker))
+
     def declare(self) -> "DeclaredTable":
-        """Record the table's schema at its path (idempotent: the same text is rewritten).
+        """Record the table's schema at its path unless it is declared already.
 
         The declaration is a small text file under ``_declared`` (ignored by Parquet readers),
         so the table can be read, empty, before its first append.
         """
-        self.spark.createDataFrame([(self.schema.json(),)], "schema string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(self._marker)
+        if not self._declared():
+            self.spark.createDataFrame([(self.schema.json(),)], "schema string").coalesce(1).write.mode(
+                "overwrite"
+            ).text(self._marker)
         return self
 
     def read(self) -> DataFrame:
