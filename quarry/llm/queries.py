@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, mixing, secret_scan
+from quarry.llm import exact_dedup, mixing, ngram_join, secret_scan
 from quarry.sources.tables import read_table
 
 
@@ -31,6 +31,12 @@ def document_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 
 
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by a Jaccard index of 0.75 or more on their five-word shingles."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return ngram_join.similar_documents(docs)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in each document: counts by form, a digest of those spans, and all spans."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
