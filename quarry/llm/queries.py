@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, mixing, ngram_join, secret_scan
+from quarry.llm import exact_dedup, mixing, ngram_join, packing, secret_scan, toxicity, url_filter
 from quarry.sources.tables import read_table
 
+URL_RULES = (
+    url_filter.UrlRule(url_filter.ALLOW, "org", "/"),
+    url_filter.UrlRule(url_filter.BLOCK, "example.org", "/es/"),
+    url_filter.UrlRule(url_filter.BLOCK, "example.org", "/en/1"),
+    url_filter.UrlRule(url_filter.ALLOW, "com", "/fr/"),
+    url_filter.UrlRule(url_filter.BLOCK, "com", "/de/"),
+)
+# One labelled document in five is kept out of the fit, to measure accuracy on.
+FOLDS = 5
+
 
 def _span_list(spans: Column) -> Column:
     """Spans written as ``kind:start:end``, joined by commas."""
@@ -48,3 +60,29 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_span_list(F.col("form_spans")), 256).alias("base_sha256"),
         _span_list(by_start).alias("spans"),
     )
+
+
+def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every tokenised document lies in the training sequences."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's URL accepted or rejected, by the longest rule that fits or by the language models."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def is_held_out(doc_id: Column) -> Column:
+    return F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~is_held_out(F.col("doc_id")))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_on_documents(docs, labels))
+    score = F.col("toxicity")
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "toxic_spans")
