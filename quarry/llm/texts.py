@@ -18,9 +18,13 @@ def single_spaced(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     """Number of words, counted as the spaces between them plus one; 0 for null or blank text."""
-    words = F.trim(single_spaced(text))
-    spaces = F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" "), F.lit("")))
-    return F.when(words == "", F.lit(0)).otherwise(spaces + 1).cast("long")
+
+    def count(words: Column) -> Column:
+        spaces = F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" "), F.lit("")))
+        return F.when(words == "", F.lit(0)).otherwise(spaces + 1).cast("long")
+
+    # As the argument of a lambda, the cleaned text is worked out once and not once per use.
+    return F.element_at(F.transform(F.array(F.trim(single_spaced(text))), count), 1)
 
 
 def unit_hash(seed: int, *columns: Column) -> Column:
