@@ -233,9 +233,12 @@ def _compare(pairs: DataFrame, sets: DataFrame, threshold: tuple[int, int], orde
 
 
 def _possible(threshold: tuple[int, int]) -> Column:
-    """Whether two sets could be similar by their sizes and by how many n-grams each shares at all."""
+    """Whether two sets that meet on an n-gram could be similar if it is the first they have in common.
+
+    From there on, neither has more n-grams to share than its list still holds.
+    """
     part, whole = threshold
-    most = F.least(F.col("x.shared"), F.col("y.shared"))
+    most = F.least(F.col("x.shared") - F.col("x.place"), F.col("y.shared") - F.col("y.place"))
     return most * (part + whole) >= part * (F.col("x.size") + F.col("y.size"))
 
 
@@ -271,8 +274,8 @@ def similar_documents(
     sets = stored(gathered.join(sizes, "set_id").where(F.col("shared") >= least), "sets")
 
     prefix = F.slice("grams", F.lit(1), (F.col("shared") - least + 1).cast("int"))
-    listed = stored(sets.select("set_id", "size", "shared", F.explode(prefix).alias("gram")), "listed")
-    central = listed.groupBy("gram").agg(F.max(F.struct(F.col("shared") / F.col("size"), "set_id", "size", "shared")).alias("y"))
+    listed = stored(sets.select("set_id", "size", "shared", F.posexplode(prefix).alias("place", "gram")), "listed")
+    central = listed.groupBy("gram").agg(F.max(F.struct(F.col("shared") / F.col("size"), "set_id", "size", "shared", "place")).alias("y"))
     met = listed.alias("x").join(central, "gram").where("x.set_id <> y.set_id").where(_possible(threshold))
     meetings = met.groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).count()
     first_pairs = meetings.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
