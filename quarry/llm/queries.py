@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, mixing, ngram_join, packing, secret_scan, toxicity, url_filter
+from quarry.llm import exact_dedup, html_text, mixing, ngram_join, packing, personal_data, secret_scan, toxicity, url_filter
 from quarry.sources.tables import read_table
 
 URL_RULES = (
@@ -30,6 +30,11 @@ def _count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page, laid out as it is read."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
 def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the id that stays of its group of equal texts, and the text's SHA-256."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -62,6 +67,24 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts by fixed form, a digest of those spans, and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit_on_documents(docs)).drop("text")
+    fixed, kinds = F.col("fixed_spans"), F.array(*map(F.lit, personal_data.KINDS))
+
+    def by_kind(a: Column, b: Column) -> Column:
+        x, y = (F.struct(F.array_position(kinds, s["kind"]), s["start"]) for s in (a, b))
+        return F.when(x < y, -1).when(x > y, 1).otherwise(0)
+
+    return found.select(
+        "doc_id",
+        *[_count_kind(fixed, kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(_span_list(fixed), 256).alias("base_sha256"),
+        _span_list(F.array_sort(F.concat(fixed, "added_spans"), by_kind)).alias("spans"),
+    )
+
+
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every tokenised document lies in the training sequences."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -79,10 +102,14 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0
 
 
+def labels_to_learn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity labels of the documents that are not held out."""
+    return read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~is_held_out(F.col("doc_id")))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents that are not held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~is_held_out(F.col("doc_id")))
-    scored = toxicity.score_toxicity(docs, toxicity.fit_on_documents(docs, labels))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_on_documents(docs, labels_to_learn(spark, data_dir)))
     score = F.col("toxicity")
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "toxic_spans")
