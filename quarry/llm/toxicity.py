@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from quarry.llm.texts import unit_hash
 from quarry.llm.wordarrays import TextBlock, Words, mix, text_blocks
 
-# The field is fitted on about this many labelled documents, drawn by a hash of their ids.
-TRAINING_DOCS = 6_000
+# The field is fitted on about this many labelled documents, half of them toxic if there are enough,
+# drawn by a hash of their ids.
+TRAINING_DOCS = 3_000
 PREFIXES = (4, 5, 6)
+# Of these documents, this many stretches with a toxic word and twice as many others are the chains.
+CHAINS = 3_000
 WINDOW = 24
 _FILTER_BITS = np.uint64(44)
 
@@ -113,7 +116,7 @@ def _key_features(docs: np.ndarray, features: np.ndarray, toxic: np.ndarray) ->
     A document counts half as much after each feature that explains it. Words that only happen to stand
     in toxic documents thus lose their support, while a second toxic word keeps enough of its own.
     """
-    flat, docs = features.reshape(-1), np.repeat(docs, features.shape[1])
+    flat, docs = features.reshape(-1), np.repeat(docs.astype(np.int32), features.shape[1])
     bad = toxic[docs]
     known, often = np.unique(flat[bad], return_counts=True)
     known = known[often >= 3]
@@ -153,12 +156,19 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 60) -> ToxicityField:
         return blank
     labels = np.isin(features, keys).any(axis=1)
     rng = np.random.default_rng(1)
-    centres = np.concatenate((np.flatnonzero(labels), rng.integers(0, len(docs), 6 * labels.sum() + 1000)))
+    marked = np.flatnonzero(labels)
+    marked = rng.choice(marked, min(len(marked), CHAINS), replace=False)
+    used, often = np.unique(features[labels], return_counts=True)
+    used = used[often >= 2]
+    # Words that share a feature with toxic ones but are not labelled so are the hard cases.
+    doubtful = np.flatnonzero(~labels & np.isin(features, used).any(axis=1))
+    if len(doubtful):
+        doubtful = rng.choice(doubtful, CHAINS)
+    centres = np.concatenate((marked, doubtful, rng.integers(0, len(docs), CHAINS)))
     begins = np.clip(centres - rng.integers(0, WINDOW, len(centres)), 0, max(0, len(docs) - WINDOW))
     at = np.minimum(begins[:, None] + np.arange(min(WINDOW, len(docs))), len(docs) - 1)
     chains, gold = features[at], labels[at].astype(float)
-    used, often = np.unique(features[labels], return_counts=True)
-    field = ToxicityField(used[often >= 2], np.zeros((often >= 2).sum()), -4.0, moves)
+    field = ToxicityField(used, np.zeros(len(used)), -4.0, moves)
     place, which = field.index(chains.reshape(-1, chains.shape[-1]))
     place //= chains.shape[-1]
     offsets = np.arange(len(at) + 1) * at.shape[1]
@@ -224,9 +234,14 @@ def _score(field: ToxicityField, text_at: int):
 def fit_on_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", training_docs: int = TRAINING_DOCS) -> ToxicityField:
     """Fit on about ``training_docs`` of the labelled documents. Rows without a label are left out."""
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).alias("_toxic"))
-    share = training_docs / max(1, known.count())
+    held = {row["_toxic"]: row["count"] for row in known.groupBy("_toxic").count().collect()}
+    share = F.lit(0.0)
+    for label, count in held.items():
+        share = F.when(F.col("_toxic") == label, F.lit(training_docs / len(held) / count)).otherwise(share)
     drawn = known.where(unit_hash(7, F.col(id_col)) < share)
-    sample = docs.select(id_col, text_col).join(drawn, id_col).select(F.col(text_col).alias("text"), "_toxic").toArrow()
+    # The drawn ids are few whatever the size of the tables, so no text is shuffled to meet them.
+    few = F.broadcast(drawn.limit(2 * training_docs))
+    sample = docs.select(id_col, text_col).join(few, id_col).select(F.col(text_col).alias("text"), "_toxic").toArrow()
     return fit(sample.column("text"), sample.column("_toxic").to_numpy() == 1)
 
 
