@@ -19,16 +19,28 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from quarry.llm.wordarrays import TextBlock, Words, text_blocks
+
 SEQUENCE_TOKENS = 4096
-POOL_TOKENS = 8_000_000
+POOL_TOKENS = 4_000_000
 CACHED_WORDS = 1_000_000
 TEXTS_AT_ONCE = 1_000
+BLOCK_BYTES = (2 << 20) - 1
+
+
+_JOINED = 1_000
+_ALNUM = np.zeros(256, bool)
+_ALNUM[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_STOPS = np.zeros(256, bool)
+_STOPS[list(b".,")] = True
 
 
 class WordTokenizer:
-    """Token ids of whole texts, with the ids of words seen before taken from a bounded cache.
+    """Token ids of whole texts, worked out once for each different word while the cache has room.
 
-    It suits tokenizers that drop white space and never join words across it.
+    It suits tokenizers that drop white space, ignore case from A to Z and never join letters with
+    marks or words with each other. Full stops and commas after a plain letter or digit count as words of
+    their own, which saves most of the different words. Words are told apart by 64-bit hashes.
     """
 
     def __init__(self, path: str):
@@ -36,35 +48,70 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self._number: dict[bytes, int] = {}
-        self._ids, self._ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _learn(self, words: list[bytes]) -> None:
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        self._number.update(zip(words, range(len(self._number), len(self._number) + len(words))))
-        ends = np.cumsum([len(x) for x in ids]) + self._ends[-1]
-        self._ends = np.concatenate((self._ends, ends))
-        self._ids = np.concatenate((self._ids, np.array([i for x in ids for i in x], np.uint32)))
-
-    def encode(self, texts: list[bytes | None], end_id: int) -> list[np.ndarray]:
+        self._known, self._place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
+        """Ids of each word. Plain words go in as one line, which is split after tokens that end a word."""
+        found: dict[str, np.ndarray] = {}
+        plain = [w for w in words if w.isalpha()]
+        for at in range(0, len(plain), _JOINED):
+            line = plain[at : at + _JOINED]
+            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(line)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(line):
+                found.update(zip(line, np.split(ids, ends[:-1])))
+        rest = [w for w in words if w not in found]
+        found.update((w, np.array(e.ids, np.uint32)) for w, e in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
+        return [found[w] for w in words]
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        ids = self._encode_words(words)
+        places = np.arange(len(ids)) + len(self._bounds) - 1
+        self._bounds = np.concatenate((self._bounds, np.cumsum([len(x) for x in ids]) + self._bounds[-1]))
+        self._ids = np.concatenate((self._ids, *ids))
+        at = np.searchsorted(self._known, keys)
+        self._known, self._place = np.insert(self._known, at, keys), np.insert(self._place, at, places)
+
+    def _block(self, block: TextBlock, end_id: int) -> list[np.ndarray]:
+        data, words = block.data, Words(block)
+        stop = words.end - 1
+        marked = np.flatnonzero(_STOPS[data[stop]] & (stop > words.start) & _ALNUM[data[np.maximum(stop - 1, 0)]])
+        ends = words.end.copy()
+        ends[marked] -= 1
+        # A stop comes right after its word: it sorts behind it by where it starts.
+        start, end = np.concatenate((words.start, stop[marked])), np.concatenate((ends, words.end[marked]))
+        row, order = np.concatenate((words.row, words.row[marked])), np.argsort(np.concatenate((words.start, stop[marked])), kind="stable")
+        start, end, row = start[order], end[order], row[order]
+        keys, first, which = np.unique(words.hashes(start, end), return_index=True, return_inverse=True)
+        if len(self._known):
+            new = self._known[np.minimum(np.searchsorted(self._known, keys), len(self._known) - 1)] != keys
+        else:
+            new = np.ones(len(keys), bool)
+        if new.any():
+            raw = data.tobytes()
+            self._learn(keys[new], [raw[a:b].decode() for a, b in zip(start[first[new]], end[first[new]])])
+        place = self._place[np.searchsorted(self._known, keys)][which]
+        begins = self._bounds[place]
+        counts = self._bounds[place + 1] - begins
+        done = np.cumsum(counts)
+        ids = self._ids[np.arange(done[-1] if len(done) else 0) + np.repeat(begins - done + counts, counts)]
+        totals = np.bincount(row, counts, minlength=len(block)).astype(np.int64)
+        return [np.append(part, np.uint32(end_id)) for part in np.split(ids, np.cumsum(totals)[:-1])]
+
+    def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         """The ids of each text, with ``end_id`` after them."""
-        if len(self._number) > CACHED_WORDS:
-            self._forget()
-        split = [(text or b"").split() for text in texts]
-        new = {word for words in split for word in words if word not in self._number}
-        if new:
-            self._learn(list(new))
         found = []
-        for words in split:
-            which = np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
-            starts = self._ends[which]
-            counts = self._ends[which + 1] - starts
-            ends = np.cumsum(counts)
-            at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
-            found.append(np.append(self._ids[at], np.uint32(end_id)))
+        for block in text_blocks(texts, BLOCK_BYTES):
+            if len(self._known) > CACHED_WORDS:
+                self._forget()
+            found += self._block(block, end_id)
         return found
 
 
@@ -80,8 +127,8 @@ def best_fill(counts: dict[int, int], space: int) -> dict[int, int]:
     sums before each bundle are kept, to trace back which bundles the best sum consists of.
     """
     sums, inside, steps = 1, (1 << (space + 1)) - 1, []
-    for length in sorted(counts, reverse=True):
-        left = min(counts[length], space // length)
+    for length in range(space, 0, -1):
+        left = min(counts.get(length, 0), space // length)
         bundle = 1
         while left > 0 and not sums >> space:
             bundle = min(bundle, left)
@@ -101,29 +148,35 @@ def best_fill(counts: dict[int, int], space: int) -> dict[int, int]:
 
 def pack(lengths: list[int], room: int = SEQUENCE_TOKENS) -> list[list[tuple[int, int, int]]]:
     """Sequences of pieces (document, start, length) that hold every token of every document once."""
-    sequences, open_pieces = [], defaultdict(list)
+    sequences, open_pieces, counts = [], defaultdict(list), defaultdict(int)
+
+    def put(doc: int, start: int, length: int) -> None:
+        open_pieces[length].append((doc, start))
+        counts[length] += 1
+
     for doc, total in enumerate(lengths):
         whole = total - total % room
         sequences += [[(doc, start, room)] for start in range(0, whole, room)]
         if total > whole:
-            open_pieces[total - whole].append((doc, whole))
+            put(doc, whole, total - whole)
 
     def take(length: int) -> tuple[int, int, int]:
         doc, start = open_pieces[length].pop()
-        if not open_pieces[length]:
-            del open_pieces[length]
+        counts[length] -= 1
+        if not counts[length]:
+            del open_pieces[length], counts[length]
         return doc, start, length
 
     while open_pieces:
         sequence = [take(max(open_pieces))]
         space = room - sequence[0][2]
-        for length, count in best_fill({k: len(v) for k, v in open_pieces.items()}, space).items():
+        for length, count in best_fill(counts, space).items():
             sequence += [take(length) for _ in range(count)]
             space -= length * count
         if space and open_pieces:
             doc, start, length = take(max(open_pieces))
             sequence.append((doc, start, space))
-            open_pieces[length - space].append((doc, start + space))
+            put(doc, start + space, length - space)
             space = 0
         sequences += [sequence] if not space else _at_powers_of_two(sequence)
     return sequences
@@ -166,17 +219,17 @@ def _pack_task(tokenizer_file: str, end_id: int, room: int):
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                encoded = tokenizer.encode(part.column(1).to_pylist(), end_id)
+                encoded = tokenizer.encode(part.column(1), end_id)
                 docs.append(part.column(0))
                 ids += encoded
                 held += sum(map(len, encoded))
                 if held > POOL_TOKENS:
                     rows, number = packed(docs, ids, number)
                     docs, ids, held = [], [], 0
-                    yield from (rows.slice(k, 2_000) for k in range(0, len(rows), 2_000))
+                    yield from (rows.slice(k, 500) for k in range(0, len(rows), 500))
         if ids:
             rows, _ = packed(docs, ids, number)
-            yield from (rows.slice(k, 2_000) for k in range(0, len(rows), 2_000))
+            yield from (rows.slice(k, 500) for k in range(0, len(rows), 500))
 
     return run
 
@@ -189,7 +242,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     sequence's. ``ids`` holds little-endian unsigned 32-bit numbers. Rows with equal ids are packed as
     documents of their own. The executors read the tokenizer from ``tokenizer_file``.
     """
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("binary").alias("text"))
+    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
     return rows.mapInArrow(_pack_task(tokenizer_file, end_id, sequence_tokens), schema).withColumnRenamed("id", id_col)
