@@ -38,12 +38,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mix(_LOWER.astype(np.uint64) + np.uint64(0x51_7C_C1_B7))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_BASE, -1, 1 << 64)
-    up, down = np.full(count, _BASE, np.uint64), np.full(count, inverse, np.uint64)
+    """Powers of the base and of its inverse."""
+    up, down = np.full(count, _BASE, np.uint64), np.full(count, pow(_BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+    return np.multiply.accumulate(up, out=up), np.multiply.accumulate(down, out=down)
 
 
 @dataclass
@@ -96,8 +96,8 @@ class Words:
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """64-bit hashes of the bytes from each start to its end, the letters A to Z in lower case."""
-        size = len(self._data)
-        up, down = _powers(1 << max(20, int(size).bit_length()))
+        size = len(self._data)  # no end is larger, so starts are below the next power of two
+        up, down = _powers(1 << max(20, size.bit_length()))
         if self._sums is None:
             self._sums = np.zeros(size + 1, np.uint64)
             np.cumsum(_BYTE_CODES[self._data] * up[:size], out=self._sums[1:])
