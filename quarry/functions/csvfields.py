@@ -22,8 +22,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, TimestampNTZType
 
-FIELD_RE = r'("(?:[^"]|"")*"|[^,"]*)'
-LINE_RE = f"^{FIELD_RE}(?:,{FIELD_RE})*$"
+# Possessive repeats never step back, so a long quoted field can't exhaust the stack.
+FIELD_RE = r'("(?:[^"]|"")*+"|[^,"]*+)'
+LINE_RE = f"^{FIELD_RE}(?:,{FIELD_RE})*+$"
 INT_RE = r"^\s*[+-]?[0-9]+\s*$"
 DOUBLE_RE = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[Nn][Aa][Nn])\s*$"
 TIMESTAMP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"

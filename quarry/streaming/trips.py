@@ -10,6 +10,7 @@ ignores its own earlier ledger entries, so restarts neither repeat nor lose a fi
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from quarry.operators import trips
@@ -39,6 +40,10 @@ class TripFileIngestStream:
         self.quarantine = DeclaredTable(spark, f"{work_dir}/quarantine", trips.QUARANTINE_SCHEMA).declare()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        handled = self.ledger.read().where(F.col("run") < batch_id).select("file_name", "arrived_at")
+        split = batch.join(handled, ["file_name", "arrived_at"], "left_semi").select("file_name").first()
+        if split:
+            raise ValueError(f"delivery {split.file_name} came in several landed files; land each delivery as one file")
         trips.load_new_files(batch, self.target, self.ledger, self.quarantine, run=batch_id)
 
     def run(self) -> None:
