@@ -73,6 +73,12 @@ PROGRESS_SCHEMA = StructType(
 )
 
 
+def _stored_before(table: DeclaredTable, run: int) -> DataFrame:
+    """Rows that runs before ``run`` stored; a stopped run's own leftovers will be replaced."""
+    schema = StructType([*table.schema.fields, StructField("run", LongType())])
+    return table.spark.read.schema(schema).parquet(table.path).where(F.col("run") < run)
+
+
 def incremental_append(
     source: DataFrame,
     contract: Contract,
@@ -83,23 +89,29 @@ def incremental_append(
 ) -> AppendReport:
     """Append the source rows recorded since the last run, valid ones to the target.
 
-    Rows are taken in ``order_column`` order: each run covers (last mark, current maximum]. Rows
-    with a null in a NOT NULL column go to quarantine with their rules. Exact repeats are kept.
+    Rows are taken in ``order_column`` order: each run covers the rows from the last mark to the
+    current maximum. Of the rows at the last mark and those without an order, it leaves out as many as
+    earlier runs stored, so a late row with an equal mark still counts. Rows with a null in a NOT NULL
+    column go to quarantine with their rules. Exact repeats are kept.
     """
     for t in (target, quarantine, progress):
         t.declare()
-    done = progress.read().agg(F.max("run"), F.max("high_water")).first()
+    done = progress.read().agg(F.max("run"), F.max_by("high_water", "run")).first()
     run = 0 if done[0] is None else int(done[0]) + 1
     order_type = source.schema[order_column].dataType
-    pending = source
-    if done[1] is not None:
-        pending = source.where(F.col(order_column) > F.lit(done[1]).cast(order_type))
-    mark = pending.agg(F.max(order_column)).first()[0]
-    if mark is None:
+    order, pending = F.col(order_column), source
+    if run:
+        mark = F.lit(done[1]).cast(order_type)
+        later = order.isNotNull() if done[1] is None else order > mark
+        at_mark = order.isNull() | F.coalesce(order == mark, F.lit(False))
+        accepted_before, refused_before = (_stored_before(t, run).select(*source.columns) for t in (target, quarantine))
+        stored = accepted_before.unionByName(refused_before).where(at_mark)
+        pending = source.where(later).unionByName(source.where(at_mark).exceptAll(stored))
+    count, latest = pending.agg(F.count("*"), F.max(order_column)).first()
+    if not count:
         return AppendReport(0, 0)
-    batch = pending.where(F.col(order_column) <= F.lit(mark)).withColumn(
-        "rules", contract.broken_rules()
-    )
+    latest = done[1] if latest is None else latest
+    batch = pending.where(order.isNull() | (order <= F.lit(latest).cast(order_type))).withColumn("rules", contract.broken_rules())
     part = f"run={run}"
     accepted = target.append(
         batch.where(F.size("rules") == 0).sortWithinPartitions(order_column), partition_path=part
@@ -107,7 +119,7 @@ def incremental_append(
     refused = quarantine.append(batch.where(F.size("rules") > 0), partition_path=part)
     progress.append(
         source.sparkSession.createDataFrame(
-            [(run, str(mark), accepted.rows + refused.rows)], PROGRESS_SCHEMA
+            [(run, None if latest is None else str(latest), accepted.rows + refused.rows)], PROGRESS_SCHEMA
         ),
         partition_path=part,
     )

@@ -2,13 +2,15 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from quarry.contracts import CUSTOMER, VISIT
+from quarry.contracts import CUSTOMER, VISIT, Contract
 from quarry.operators import keyed
 from quarry.plans import appends
 from quarry.session import new_work_dir
+from quarry.sources.sinks import DeclaredTable
 
-from conftest import assert_same_rows, data_dir, normalize, run_duckdb
+from tabletools import assert_same_rows, data_dir, normalize, run_duckdb
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -59,3 +61,19 @@ def test_incremental_append_resumes_without_repeats(spark, sf0001):
     expected = source.where(VISIT.is_valid()).collect()
     assert normalize(target.read().collect()) == normalize(expected)
     assert quarantine.read().count() == source.count() - len(expected)
+
+
+def test_late_rows_at_the_last_mark_and_exact_repeats_are_stored_once(spark):
+    # Made-up rows with a numeric order column, a null in it, and a mark that grows from 9 to 10.
+    schema = StructType([StructField("item", StringType()), StructField("place", LongType())])
+    contract = Contract("items", schema, not_null=("item",))
+    root = new_work_dir(spark, "late-test")
+    target = DeclaredTable(spark, f"{root}/target", schema)
+    quarantine = DeclaredTable(spark, f"{root}/refused", StructType([*schema.fields, StructField("rules", ArrayType(StringType()))]))
+    progress = DeclaredTable(spark, f"{root}/progress", keyed.PROGRESS_SCHEMA)
+    rows = [("a", 8), ("b", 9), ("b", 9), ("n", None)]
+    for new in ([], [("c", 9), ("b", 9)], [("d", 10), (None, 10)], [("e", 10)], []):
+        rows = rows + new
+        keyed.incremental_append(spark.createDataFrame(rows, schema), contract, "place", target, quarantine, progress)
+    assert normalize(target.read().collect()) == normalize([r for r in rows if r[0] is not None])
+    assert quarantine.read().count() == 1
