@@ -4,7 +4,7 @@ import pytest
 
 from quarry.plans import titles, travel, trips
 
-from conftest import data_dir, run_duckdb
+from tabletools import data_dir, run_duckdb
 
 VALID_VISITS = """
 (SELECT * FROM travel_visits WHERE customer_id IS NOT NULL AND city_id_visited IS NOT NULL

@@ -1,8 +1,8 @@
-"""Hand-derived answers on two tiny travel data sets and on a list of company titles.
+"""Hand-derived answers on a tiny travel data set and on company titles, each built for one rule.
 
-All rows and company names here are made up for the tests. The first travel set is a minimal seed; the second
-adds namesake cities and customers, a city everyone visited, a tie on the first date, a
-repeated visit, an unknown city (99) and unknown customers (7, 8, 9).
+All rows and names are made up for these tests. The travel set has namesake cities and customers, a
+city everyone visited, a tie on the first date, a repeated visit, an unknown city (99) and unknown
+customers (7, 8, 9).
 """
 
 from __future__ import annotations
@@ -24,12 +24,6 @@ VISITS = StructType(
     ]
 )
 
-SEED = {
-    "cities": [(2001, "Chicago", 500), (2002, "Newyork", 1000), (2003, "SFO", 2000), (2004, "Florida", 800)],
-    "customers": [(1001, "John", "M", 25), (1002, "Mark", "M", 40), (1003, "Martha", "F", 55), (1004, "Selena", "F", 34)],
-    "visits": [(1001, 2003, date(2003, 1, 1)), (1001, 2004, date(2004, 1, 1)),
-               (1002, 2001, date(2001, 1, 1)), (1004, 2003, date(2003, 1, 1))],
-}
 EDGE = {
     "cities": [(1, "Alba", 100), (2, "Brno", 50), (3, "Brno", 50), (4, "Cork", 70), (5, "Doha", 10)],
     "customers": [(1, "Ash", "M", 30), (2, "Bo", "F", 41), (3, "Ash", "F", 22)],
@@ -40,17 +34,6 @@ EDGE = {
 }
 
 EXPECTED = {
-    "seed": {
-        "frequency": [(2003, "SFO", 2), (2001, "Chicago", 1), (2004, "Florida", 1)],
-        "repeat": [(1001, "John", 2)],
-        "repeat_distinct": [(1001, "John", 2)],
-        "breakdown": [("Chicago", "M", 1), ("Florida", "M", 1), ("SFO", "M", 1), ("SFO", "F", 1)],
-        "incomplete": [("Chicago", 500), ("Florida", 800), ("Newyork", 1000), ("SFO", 2000)],
-        "share": [("John", 50.0), ("Mark", 25.0), ("Selena", 25.0)],
-        "cost": [("Mark", 500), ("Selena", 2000), ("John", 2800)],
-        "first": [(1001, "John", "M", 25, "SFO", date(2003, 1, 1)), (1002, "Mark", "M", 40, "Chicago", date(2001, 1, 1)),
-                  (1004, "Selena", "F", 34, "SFO", date(2003, 1, 1))],
-    },
     "edge": {
         "frequency": [(1, "Alba", 4), (4, "Cork", 3), (2, "Brno", 1), (3, "Brno", 1)],
         "repeat": [(1, "Ash", 3), (2, "Bo", 2), (3, "Ash", 2)],
@@ -73,7 +56,7 @@ def _frames(spark, data):
     )
 
 
-@pytest.mark.parametrize("name,data", [("seed", SEED), ("edge", EDGE)])
+@pytest.mark.parametrize("name,data", [("edge", EDGE)])
 def test_reports_give_the_derived_answers(spark, name, data):
     v, cu, ci = _frames(spark, data)
     want = EXPECTED[name]
@@ -96,26 +79,16 @@ def test_reports_give_the_derived_answers(spark, name, data):
 
 
 def test_no_customers_means_no_incomplete_cities(spark):
-    v, cu, ci = _frames(spark, SEED)
+    v, cu, ci = _frames(spark, EDGE)
     assert travel.incomplete_coverage(v, cu.limit(0), ci).count() == 0
     assert travel.complete_coverage(v, cu.limit(0), ci).count() == ci.count()
 
 
-TITLES = [
-    "Equipment ONLY - Velmora Technologies", "Velmora Technologies", "VelmoraTech, Inc.",
-    "Brasko Pharmaceutical SA - Central Office", "*** DO NOT USE *** Brasko Pharmaceutical",
-    "Brasko Pharmaceutical, SA", "Ship to Quentiva", "Quentiva, gmbh Munich",
-    "Quentiva (use Quentiva, gmbh Munich acct 84719482-A)",
-]
 RULES = [
-    ("default", 0, "Velmora Technologies", "Velmora Technologies"),
-    ("default", 1, "VelmoraTech, Inc.", "Velmora Technologies"),
-    ("default", 2, "Brasko Pharmaceutical", "Brasko Pharmaceutical"),
-    ("default", 3, "Quentiva", "Quentiva"),
-    ("custom", 0, "Velmora Technologies", "Velmora Tech"),
-    ("custom", 1, "VelmoraTech, Inc.", "Velmora Tech"),
-    ("custom", 2, "Brasko Pharmaceutical", "Brasko Pharma"),
-    ("custom", 3, "Quentiva", "Quentiva Inc."),
+    ("bakers", 0, "harbour bakery", "Harbour Bakery Co"),
+    ("bakers", 1, "bakery", "Other Bakeries"),
+    ("bakers", 2, "Nordlicht (Kiel)", "Nordlicht"),
+    ("merged", 0, "bakery", "Bread Makers"),
     ("edge", 0, "old", "Legacy"),
     ("edge", 1, "STRASSE", "Street"),
     ("edge", 2, "a", "b"),
@@ -132,16 +105,16 @@ def _canonical(spark, titles, rule_set):
     return [r.canonical_title for r in out]
 
 
-def test_title_lists(spark):
-    assert _canonical(spark, TITLES, "default") == ["Velmora Technologies"] * 3 + ["Brasko Pharmaceutical"] * 3 + ["Quentiva"] * 3
-    assert _canonical(spark, TITLES, "custom") == ["Velmora Tech"] * 3 + ["Brasko Pharma"] * 3 + ["Quentiva Inc."] * 3
+def test_first_rule_whose_keyword_occurs_decides(spark):
+    titles = ["Pier 4, HARBOUR BAKERY", "Bakery opposite Harbour Bakery", "Corner bakery", "nordlicht (kiel) 7", "Nordlicht Kiel", None]
+    assert _canonical(spark, titles, "bakers") == ["Harbour Bakery Co", "Harbour Bakery Co", "Other Bakeries", "Nordlicht", "Nordlicht Kiel", None]
+
+
+def test_own_rules_replace_the_others(spark):
+    assert _canonical(spark, ["Harbour Bakery", "Nordlicht (Kiel)"], "merged") == ["Bread Makers", "Nordlicht (Kiel)"]
 
 
 def test_title_edge_cases(spark):
-    assert _canonical(spark, ["ship to QUENTIVA", "Quentiva / Velmora Technologies", "VelmoraTech, Inc",
-                              "VelmoraTech, IncX", "Orvell Incorporated (old DO NOT USE)", None], "default") == [
-        "Quentiva", "Velmora Technologies", "VelmoraTech, Inc", "VelmoraTech, IncX",
-        "Orvell Incorporated (old DO NOT USE)", None]
     assert _canonical(spark, ["cold bolt", "Hauptstraße AG", "a"], "edge") == ["Legacy", "Street", "b"]
     assert _canonical(spark, ["anything", ""], "empty") == ["X", "X"]
     assert _canonical(spark, ["anything"], "no such set") == ["anything"]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.joins import filter_join, salted_filter_join, salted_inner_join
 
-from conftest import normalize
+from tabletools import normalize
 
 
 @pytest.fixture(scope="module")

@@ -6,7 +6,7 @@ import pytest
 
 from quarry.plans import quality, titles, travel, trips
 
-from conftest import data_dir
+from tabletools import data_dir
 
 BATCH_JOBS = [
     travel.city_visit_frequency,

@@ -4,7 +4,7 @@ import pytest
 
 from quarry.plans import quality, titles
 
-from conftest import assert_same_rows, data_dir, run_duckdb
+from tabletools import assert_same_rows, data_dir, run_duckdb
 
 REPORTS = [
     (quality.customer_row_violations, quality.CUSTOMER_ROW_VIOLATIONS_SQL),

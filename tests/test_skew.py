@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.plans import quality, travel
 from quarry.session import new_work_dir
 
-from conftest import assert_same_rows, run_duckdb
+from tabletools import assert_same_rows, run_duckdb
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

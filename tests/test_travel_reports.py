@@ -4,7 +4,7 @@ import pytest
 
 from quarry.plans import travel as plans
 
-from conftest import assert_same_rows, run_duckdb
+from tabletools import assert_same_rows, run_duckdb
 
 REPORTS = [
     (plans.city_visit_frequency, plans.CITY_VISIT_FREQUENCY_SQL),
@@ -36,7 +36,7 @@ REPORTS = [
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", REPORTS, ids=[j.__name__ for j, _ in REPORTS])
 def test_report_matches_sql(spark, job, sql, folder):
-    from conftest import data_dir
+    from tabletools import data_dir
 
     d = data_dir(folder)
     assert_same_rows(job(spark, d), run_duckdb(sql, d))
