@@ -44,6 +44,15 @@ class Contract:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    def constraints(self) -> dict:
+        """The constraints as plain values, to store with a table."""
+        return {
+            "not_null": list(self.not_null),
+            "max_length": self.max_length,
+            "domains": {column: list(values) for column, values in self.domains.items()},
+            "key": list(self.key),
+        }
+
     def rule_checks(self) -> list[tuple[str, Column]]:
         """(rule name, column that is true when the row breaks the rule), in a fixed order."""
         checks: list[tuple[str, Column]] = []

@@ -40,7 +40,8 @@ def keyed_append(
     """Append the rows of ``batch`` that break no rule and whose key is new and unambiguous.
 
     Exact repeated rows count once. A key held by two different valid rows of the batch is
-    refused as 'duplicate_key'; a key already stored is refused as 'key_exists'.
+    refused as 'duplicate_key'; a key already stored with other values is refused as 'key_exists'.
+    Rows that are stored or in quarantine already, such as those of a rerun, are left out.
     """
     key = list(contract.key)
     rows = batch.select(*contract.columns).dropDuplicates()
@@ -48,7 +49,7 @@ def keyed_append(
     valid = checked.where(F.size("rules") == 0).drop("rules")
     dup_keys = valid.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*key)
     stored = target.read().select(*key).distinct()
-    unique = valid.join(dup_keys, key, "left_anti")
+    unique = valid.join(dup_keys, key, "left_anti").subtract(target.read().select(*contract.columns))
     accepted = unique.join(stored, key, "left_anti")
     refused = (
         checked.where(F.size("rules") > 0)
@@ -59,7 +60,7 @@ def keyed_append(
             unique.join(stored, key, "left_semi").withColumn("rules", F.array(F.lit("key_exists")))
         )
     )
-    refused_report = quarantine.append(refused)
+    refused_report = quarantine.append(refused.subtract(quarantine.read()))
     accepted_report = target.append(accepted)
     return AppendReport(accepted_report.rows, refused_report.rows)
 

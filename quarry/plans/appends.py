@@ -17,7 +17,7 @@ from quarry.sources.tables import TravelTables
 
 def keyed_tables(spark: SparkSession, work_dir: str, contract: Contract) -> tuple[DeclaredTable, DeclaredTable]:
     """The keyed target and its quarantine, declared under ``work_dir``."""
-    target = DeclaredTable(spark, f"{work_dir}/{contract.name}", contract.schema).declare()
+    target = DeclaredTable(spark, f"{work_dir}/{contract.name}", contract.schema, contract).declare()
     quarantine = DeclaredTable(
         spark, f"{work_dir}/{contract.name}_quarantine", keyed.quarantine_schema(contract)
     ).declare()
@@ -59,7 +59,7 @@ SELECT * FROM d WHERE city_id IN (SELECT city_id FROM d GROUP BY city_id HAVING
 def visit_tables(spark: SparkSession, work_dir: str) -> tuple[DeclaredTable, DeclaredTable, DeclaredTable]:
     """Visit table, its quarantine and its progress log under ``work_dir``."""
     return (
-        DeclaredTable(spark, f"{work_dir}/visits", VISIT.schema),
+        DeclaredTable(spark, f"{work_dir}/visits", VISIT.schema, VISIT),
         DeclaredTable(spark, f"{work_dir}/visits_quarantine", keyed.quarantine_schema(VISIT)),
         DeclaredTable(spark, f"{work_dir}/visits_progress", keyed.PROGRESS_SCHEMA),
     )

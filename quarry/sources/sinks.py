@@ -1,12 +1,13 @@
 """Declared file tables and their appends (the database target is in ``quarry.sources.jdbc``).
 
-A declared table is a Parquet folder whose schema is fixed when it is declared, so a later
-append of a wrong shape fails instead of silently evolving the table. File appends become
+A declared table is a Parquet folder whose columns and constraints are fixed when it is declared,
+so opening it later with others fails instead of silently changing the table. File appends become
 visible when the write job commits; a failed job leaves only uncommitted temporary files.
 """
 
 from __future__ import annotations
 
+import json
 import time
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.contracts import Contract
+
 
 @dataclass
 class WriteReport:
@@ -24,12 +27,16 @@ class WriteReport:
 
 
 class DeclaredTable:
-    """A Parquet table at ``path`` with a declared schema."""
+    """A Parquet table at ``path`` with declared columns and, with a ``contract``, constraints.
+
+    Files can't enforce constraints; the loads in ``quarry.operators.keyed`` check them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, contract: Contract | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.contract = contract
 
     @property
     def _marker(self) -> str:
@@ -38,19 +45,26 @@ class DeclaredTable:
     def _declared(self) -> bool:
         """Whether the declaration file exists (a file-system lookup, no Spark job)."""
         sc = self.spark.sparkContext
-        marker = sc._jvm.org.apache.hadoop.fs.Path(self._marker)
+        marker = sc._jvm.org.apache.hadoop.fs.Path(f"{self._marker}/_SUCCESS")
         return bool(marker.getFileSystem(sc._jsc.hadoopConfiguration()).exists(marker))
 
+    def _declaration(self) -> str:
+        constraints = self.contract.constraints() if self.contract else {}
+        return json.dumps({"schema": self.schema.jsonValue(), "constraints": constraints}, sort_keys=True)
+
     def declare(self) -> "DeclaredTable":
-        """Record the table's schema at its path unless it is declared already.
+        """Record the table's columns and constraints at its path, or check them if it has some.
 
         The declaration is a small text file under ``_declared`` (ignored by Parquet readers),
-        so the table can be read, empty, before its first append.
+        so the table can be read, empty, before its first append. Raises ``ValueError`` if the
+        table was declared with other columns or constraints.
         """
         if not self._declared():
-            self.spark.createDataFrame([(self.schema.json(),)], "schema string").coalesce(1).write.mode(
+            self.spark.createDataFrame([(self._declaration(),)], "declaration string").coalesce(1).write.mode(
                 "overwrite"
             ).text(self._marker)
+        elif self.spark.read.text(self._marker).first()[0] != self._declaration():
+            raise ValueError(f"{self.path} was declared with other columns or constraints")
         return self
 
     def read(self) -> DataFrame:

@@ -1,10 +1,12 @@
 """Keyed and incremental appends: stored rows, quarantine, reruns and restarts."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from quarry.contracts import CUSTOMER, VISIT, Contract
+from quarry.contracts import CITY, CUSTOMER, VISIT, Contract
 from quarry.operators import keyed
 from quarry.plans import appends
 from quarry.session import new_work_dir
@@ -77,3 +79,26 @@ def test_late_rows_at_the_last_mark_and_exact_repeats_are_stored_once(spark):
         keyed.incremental_append(spark.createDataFrame(rows, schema), contract, "place", target, quarantine, progress)
     assert normalize(target.read().collect()) == normalize([r for r in rows if r[0] is not None])
     assert quarantine.read().count() == 1
+
+
+def test_a_table_opens_only_with_the_constraints_it_was_declared_with(spark):
+    path = f"{new_work_dir(spark, 'declared-test')}/visits"
+    DeclaredTable(spark, path, VISIT.schema, VISIT).declare()
+    DeclaredTable(spark, path, VISIT.schema, VISIT).declare()
+    with pytest.raises(ValueError, match="declared with other"):
+        DeclaredTable(spark, path, VISIT.schema, replace(VISIT, not_null=("customer_id",))).declare()
+    with pytest.raises(ValueError, match="declared with other"):
+        DeclaredTable(spark, path, VISIT.schema).declare()
+
+
+def test_a_rerun_of_a_keyed_append_adds_and_refuses_nothing(spark):
+    # Made-up cities: two good ones, one id with two names, and one without a name.
+    rows = [(1, "A", 5), (2, "B", 6), (3, "C", 7), (3, "D", 7), (4, None, 8)]
+    batch = spark.createDataFrame(rows, CITY.schema)
+    root = new_work_dir(spark, "rerun-test")
+    target, quarantine = appends.keyed_tables(spark, root, CITY)
+    first = keyed.keyed_append(batch, CITY, target, quarantine)
+    again = keyed.keyed_append(batch, CITY, target, quarantine)
+    assert (first.accepted, first.refused, again.accepted, again.refused) == (2, 3, 0, 0)
+    changed = keyed.keyed_append(spark.createDataFrame([(1, "Z", 5)], CITY.schema), CITY, target, quarantine)
+    assert (changed.accepted, changed.refused) == (0, 1)
