@@ -79,9 +79,11 @@ class Changelog(_BatchFolders):
             self.compact(batch_id)
 
     def compact(self, upto: int) -> None:
-        """Write the current rows as of batch ``upto`` as a snapshot, built from the previous
-        snapshot and the batches after it."""
-        self._latest(self._since_snapshot(upto, before=upto)).write.mode("overwrite").parquet(
+        """Write the rows as of batch ``upto`` as a snapshot, built from the previous snapshot and
+        the batches after it."""
+        older = self._since_snapshot(upto)
+        newest = self.all_rows().where(F.col(BATCH) == upto)
+        self._latest(older.unionByName(newest)).write.mode("overwrite").parquet(
             f"{self._snapshots}/upto={upto}"
         )
 
@@ -89,24 +91,29 @@ class Changelog(_BatchFolders):
         newest = rows.groupBy(*self.key).agg(F.max(BATCH).alias(BATCH))
         return rows.join(newest, [*self.key, BATCH])
 
-    def _since_snapshot(self, last: int | None, before: int | None = None) -> DataFrame:
-        """Rows of the newest snapshot older than ``before`` plus the batches after it, up to
-        batch ``last`` (all batches when None)."""
-        upto = None
-        try:
-            snaps = self.spark.read.parquet(self._snapshots)
-            if before is not None:
-                snaps = snaps.where(F.col("upto") < before)
-            upto = snaps.agg(F.max("upto")).first()[0]
-        except Exception:
-            upto = None
+    def _newest_snapshot(self, before: int | None) -> int | None:
+        """The batch of the newest finished snapshot, if any, older than ``before``."""
+        sc = self.spark.sparkContext
+        pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{self._snapshots}/upto=*/_SUCCESS")
+        files = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        upto = [int(f.getPath().getParent().getName().removeprefix("upto=")) for f in files]
+        return max((u for u in upto if before is None or u < before), default=None)
+
+    def _since_snapshot(self, before: int | None) -> DataFrame:
+        """Rows of the newest snapshot plus the batches after it, all older than batch ``before``
+        (every batch when None)."""
+        upto = self._newest_snapshot(before)
         rows = self.all_rows()
-        if last is not None:
-            rows = rows.where(F.col(BATCH) <= last)
+        if before is not None:
+            rows = rows.where(F.col(BATCH) < before)
         if upto is None:
             return rows
-        base = self.spark.read.schema(self.schema).parquet(f"{self._snapshots}/upto={int(upto)}")
-        return base.unionByName(rows.where(F.col(BATCH) > int(upto)))
+        base = self.spark.read.schema(self.schema).parquet(f"{self._snapshots}/upto={upto}")
+        return base.unionByName(rows.where(F.col(BATCH) > upto))
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The table as it was before a batch, whether or not that batch was written already."""
+        return self._latest(self._since_snapshot(batch_id)).drop(BATCH)
 
     def current(self) -> DataFrame:
         return self._latest(self._since_snapshot(None)).drop(BATCH)

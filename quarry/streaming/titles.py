@@ -53,7 +53,7 @@ class TitleCanonicalizeStream:
         self.output = BatchAppend(spark, f"{work_dir}/canonical", OUTPUT_SCHEMA)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        out = names.canonicalize_titles(batch, rule_array(self.rules, self.rule_set, check_size=False))
+        out = names.canonicalize_titles(batch, rule_array(self.rules, self.rule_set))
         self.output.write(out, batch_id)
 
     def run(self) -> None:

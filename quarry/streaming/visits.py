@@ -12,24 +12,14 @@ if the batch is replayed, so the output never counts a row twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    DateType,
-    LongType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from quarry.contracts import VISIT
 from quarry.functions.validity import valid_cities, valid_customers, valid_visits
 from quarry.operators.joins import salted_inner_join
-from quarry.operators.travel import percent_of
+from quarry.operators.travel import breakdown_of_counts, percent_of
 from quarry.streaming.changelog import Changelog, run_available
 
 
@@ -47,6 +37,12 @@ def visit_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
     return valid_visits(raw)
 
 
+def _earliest(visits: DataFrame) -> DataFrame:
+    """The rows of each customer's earliest date."""
+    by_date = Window.partitionBy("customer_id").orderBy("first_visited")
+    return visits.withColumn("date_rank", F.rank().over(by_date)).where("date_rank = 1").drop("date_rank")
+
+
 class _VisitJob:
     """A streaming report rooted at ``work_dir`` (checkpoint and change log live there)."""
 
@@ -63,10 +59,14 @@ class _VisitJob:
     def updates(self, visits: DataFrame) -> DataFrame:
         raise NotImplementedError
 
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Record a micro-batch's updated rows."""
+        self.log.write(batch, batch_id)
+
     def run(self) -> None:
         """Process every file that has landed so far, then stop."""
         stream = self.updates(visit_stream(self.spark, self.landing, self.files_per_batch))
-        run_available(stream, self.log.write, f"{self.work_dir}/checkpoint")
+        run_available(stream, self.write, f"{self.work_dir}/checkpoint")
 
 
 class CityFrequencyStream(_VisitJob):
@@ -171,85 +171,12 @@ class CustomerVisitCountStream(_VisitJob):
         )
 
 
-# Customers share state in hash buckets: one Python call per bucket and micro-batch handles all
-# of the bucket's customers with vectorised pandas, instead of one call per customer.
-FIRST_VISIT_BUCKETS = 256
-
-FIRST_VISIT_STATE = StructType(
-    [
-        StructField("customer_ids", ArrayType(LongType())),
-        StructField("first_dates", ArrayType(DateType())),
-        StructField("cities", ArrayType(ArrayType(LongType()))),
-    ]
-)
-
-_OUT_COLUMNS = ["customer_id", "city_id_visited", "first_visited"]
-
-
-def _first_visit_update(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Fold new visits into the bucket's (customer, earliest date, cities on that date) table.
-
-    Emits the full answer of every customer whose answer changed: a new earliest date replaces
-    the customer's rows; visits on the same date add rows; later visits change nothing.
-    """
-    if state.exists:
-        ids, dates, cities = state.get
-        known = pd.DataFrame({"customer_id": list(ids), "first": list(dates), "cities": list(cities)})
-    else:
-        known = pd.DataFrame({"customer_id": [], "first": [], "cities": []})
-    new = pd.concat(list(batches), ignore_index=True)
-    if new.empty:
-        yield pd.DataFrame({c: [] for c in _OUT_COLUMNS})
-        return
-    batch_min = new.groupby("customer_id")["date_visited"].min().rename("bmin")
-    new = new.join(batch_min, on="customer_id")
-    at_min = new[new["date_visited"] == new["bmin"]]
-    found = (
-        at_min.groupby("customer_id")
-        .agg(bmin=("bmin", "first"), bcities=("city_id_visited", list))
-        .reset_index()
-    )
-    merged = found.merge(known, on="customer_id", how="left")
-    earlier = merged["first"].isna() | (merged["bmin"] < merged["first"])
-    same = ~earlier & (merged["bmin"] == merged["first"])
-    changed = merged[earlier | same].copy()
-    changed["new_first"] = changed["bmin"]
-    changed["new_cities"] = [
-        (list(old) if is_same else []) + list(add)
-        for old, add, is_same in zip(changed["cities"], changed["bcities"], same[earlier | same])
-    ]
-    kept = known[~known["customer_id"].isin(changed["customer_id"])]
-    replaced = changed[["customer_id", "new_first", "new_cities"]].rename(
-        columns={"new_first": "first", "new_cities": "cities"}
-    )
-    updated = pd.concat([kept, replaced], ignore_index=True)
-    state.update(
-        (
-            [int(x) for x in updated["customer_id"]],
-            list(updated["first"]),
-            [[int(c) for c in cs] for cs in updated["cities"]],
-        )
-    )
-    out = changed[["customer_id", "new_first", "new_cities"]].explode("new_cities")
-    yield pd.DataFrame(
-        {
-            "customer_id": out["customer_id"].astype("int64"),
-            "city_id_visited": out["new_cities"].astype("int64"),
-            "first_visited": out["new_first"],
-        }
-    )
-
-
 class FirstVisitStream(_VisitJob):
     """Each customer's earliest visit date and the cities of the visits on it.
 
-    Custom state (``applyInPandasWithState``) per hash bucket of customers: each customer's
-    earliest date and the city ids of that date's visits. A late visit with an earlier date
-    replaces the answer; one with an equal date adds rows. One call per bucket and micro-batch
-    works on all of the bucket's customers at once; a bucket's input in one micro-batch is
-    bounded by the batch size, and its state by the customers that hash to it.
+    The change log is the state. Every micro-batch is cut down to each customer's earliest visits
+    in Spark, which are then compared with what the log held for those customers before the
+    batch. A late visit with an earlier date replaces the answer; one with an equal date adds a row.
     """
 
     output_schema = StructType(
@@ -262,16 +189,19 @@ class FirstVisitStream(_VisitJob):
     key = ("customer_id",)
 
     def updates(self, visits: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64("customer_id"), F.lit(FIRST_VISIT_BUCKETS)).alias("bucket")
-        return visits.select(bucket, "customer_id", "city_id_visited", "date_visited").groupBy(
-            "bucket"
-        ).applyInPandasWithState(
-            _first_visit_update,
-            self.output_schema,
-            FIRST_VISIT_STATE,
-            "update",
-            GroupStateTimeout.NoTimeout,
+        return visits.select("customer_id", "city_id_visited", F.col("date_visited").alias("first_visited"))
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Record the answers of the customers whose answer the batch changes."""
+        arrived = _earliest(batch).withColumn("arrived", F.lit(True))
+        known = (
+            self.log.before(batch_id)
+            .join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
+            .withColumn("arrived", F.lit(False))
         )
+        answers = _earliest(arrived.unionByName(known))
+        changed = F.max("arrived").over(Window.partitionBy("customer_id"))
+        self.log.write(answers.withColumn("changed", changed).where("changed"), batch_id)
 
     def result(self, customers: DataFrame, cities: DataFrame) -> DataFrame:
         names = valid_cities(cities).select(F.col("city_id").alias("city_id_visited"), "city_name")
@@ -282,3 +212,26 @@ class FirstVisitStream(_VisitJob):
             .join(people, "customer_id")
             .select("customer_id", "customer_name", "gender", "age", "city_name", "first_visited")
         )
+
+
+class CityGenderStream(_VisitJob):
+    """Visit counts per customer and city, from which visits per city name and gender follow.
+
+    Names and genders join only when the report is read, so later corrections of customers and
+    cities count too.
+    """
+
+    output_schema = StructType(
+        [
+            StructField("customer_id", LongType()),
+            StructField("city_id_visited", LongType()),
+            StructField("n", LongType()),
+        ]
+    )
+    key = ("customer_id", "city_id_visited")
+
+    def updates(self, visits: DataFrame) -> DataFrame:
+        return visits.groupBy("customer_id", "city_id_visited").agg(F.count(F.lit(1)).alias("n"))
+
+    def result(self, customers: DataFrame, cities: DataFrame) -> DataFrame:
+        return breakdown_of_counts(self.log.current(), valid_customers(customers), valid_cities(cities))

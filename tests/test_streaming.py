@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pytest
+
 from quarry.contracts import CITY, CUSTOMER, VISIT
 from quarry.session import new_work_dir
 from quarry.streaming import visits as streams
@@ -84,3 +86,16 @@ def test_changelog_snapshots_give_the_same_current_rows(spark):
     compacted.write(spark.createDataFrame([(1, 99)], schema), 6)  # replay of the last batch
     plain.write(spark.createDataFrame([(1, 99)], schema), 6)
     assert sorted(map(tuple, compacted.current().collect())) == sorted(map(tuple, plain.current().collect()))
+
+
+def test_a_snapshot_that_cannot_be_read_is_an_error(spark):
+    schema = StructType([StructField("k", LongType()), StructField("v", LongType())])
+    folder = f"{new_work_dir(spark, 'unreadable-test')}/log"
+    log = Changelog(spark, folder, schema, ("k",), compact_every=1)
+    for batch in range(2):
+        log.write(spark.createDataFrame([(batch, batch)], schema), batch)
+    # A text file under a Parquet name, to stand for a damaged snapshot.
+    with open(f"{folder.removeprefix('file:')}/_snapshot/upto=1/part-damaged.parquet", "w") as f:
+        f.write("not Parquet")
+    with pytest.raises(Exception, match="damaged"):
+        log.current().collect()
