@@ -16,11 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rule sets are configuration; a set larger than this is refused rather than shipped to every task.
-MAX_RULES = 100_000
-
-RULE_FIELDS = "priority", "keyword", "kw", "canonical"
-
 
 def rules_of_set(rules: DataFrame, rule_set: str) -> DataFrame:
     """The rules of one set, one row per priority (copies of a rule collapse)."""
@@ -31,14 +26,9 @@ def rules_of_set(rules: DataFrame, rule_set: str) -> DataFrame:
     )
 
 
-def rule_array(rules: DataFrame, rule_set: str, check_size: bool = True) -> Column:
+def rule_array(rules: DataFrame, rule_set: str) -> Column:
     """A one-row scalar column: the set's rules sorted by priority, keywords upper-cased."""
-    chosen = rules_of_set(rules, rule_set)
-    if check_size:
-        n = chosen.count()
-        if n > MAX_RULES:
-            raise ValueError(f"rule set {rule_set!r} has {n} rules, more than {MAX_RULES}")
-    return chosen.agg(
+    return rules_of_set(rules, rule_set).agg(
         F.array_sort(
             F.collect_list(
                 F.struct("priority", "keyword", F.upper("keyword").alias("kw"), "canonical")

@@ -1,27 +1,36 @@
 """Sketch-based estimates: distinct counts, quantiles and heavy hitters.
 
 All three merge per-partition sketches, so a hot key costs one sketch per task, never a
-collected group: HyperLogLog++ (``approx_count_distinct``) for distinct counts and the
-Greenwald-Khanna summary (``percentile_approx``) for quantiles. Heavy hitters use an exact
+collected group: HyperLogLog sketches, which hold few values as they are and grow only with
+larger groups, for distinct counts and the Greenwald-Khanna summary (``percentile_approx``) for quantiles. Heavy hitters use an exact
 grouped count (partially aggregated before the shuffle) and a top-k that keeps only k rows
 per partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps 95% of estimates
-# well inside a 5% error band.
-DISTINCT_RSD = 0.01
+# A distinct-count sketch has at most 2^13 registers: a relative standard error of about 1%, which
+# keeps 95% of estimates well inside a 5% error band.
+DISTINCT_LOG_REGISTERS = 13
 # Quantile summary accuracy: rank error at most 1 / accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_per_key(df: DataFrame, key: str, value: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(value: str, log_registers: int = DISTINCT_LOG_REGISTERS) -> Column:
+    """Estimated number of distinct values in a group (nulls ignored).
+
+    The sketch takes hashes, because it would ignore an empty string.
+    """
+    hashed = F.when(F.col(value).isNotNull(), F.xxhash64(value))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, log_registers))
+
+
+def distinct_per_key(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
     """Estimated number of distinct ``value`` per ``key``."""
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias(out))
+    return df.groupBy(key).agg(distinct_estimate(value).alias(out))
 
 
 def quantiles(

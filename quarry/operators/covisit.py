@@ -1,18 +1,10 @@
 """Co-visitation counts: for every pair of items, how many entities visited both.
 
-The count for a pair (a, b) is the size of the intersection of the two items' visitor sets, a
-sparse matrix product Mᵀ·M over the entity-by-item incidence matrix M. It is computed as a
-partially aggregated sum, never as one output row per pair per entity:
-
-1. Reduce the facts to distinct (entity, item) pairs and hash-partition them by entity, sorted
-   by (entity, item), so each entity's items are adjacent within one task. An entity holds at
-   most one row per item, so even an entity with a third of all visits brings a bounded list.
-2. In each task (``mapInPandas``, Arrow batches), walk the rows in chunks; for the entities of a
-   chunk, form their item pairs with vectorised NumPy and count them with ``numpy.unique``;
-   fold the chunk counts into the task's running counts, which are flushed whenever they grow
-   past a row budget. Each task therefore ships at most one row per distinct pair it saw
-   (per flush) into the shuffle.
-3. Sum the partial counts per pair in Spark (one more partially aggregated shuffle).
+The count for a pair is the size of the intersection of the two items' visitor sets. Each entity's
+distinct items are cut into blocks, and every two blocks of an entity make one row, so an entity
+with very many items is shared by many tasks. A task forms the pairs of its rows with NumPy, a
+bounded number at a time, and adds them up. It sends on about one row for each different pair it
+saw, and Spark sums those counts.
 """
 
 from __future__ import annotations
@@ -21,111 +13,109 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from quarry.operators.joins import filter_join
 
-PAIR_SCHEMA = StructType(
-    [
-        StructField("item_a", LongType()),
-        StructField("item_b", LongType()),
-        StructField("n", LongType()),
-    ]
-)
-
-CHUNK_ROWS = 200_000
-FLUSH_ROWS = 4_000_000
-
-
-def _chunk_pair_counts(entity: np.ndarray, item: np.ndarray) -> pd.DataFrame:
-    """Counts of (item_a < item_b) pairs over the entities of one chunk.
-
-    Rows are sorted by (entity, item) and hold each (entity, item) once.
-    """
-    n = len(entity)
-    if n < 2:
-        return pd.DataFrame({"item_a": [], "item_b": [], "n": []}, dtype="int64")
-    starts = np.flatnonzero(np.r_[True, entity[1:] != entity[:-1]])
-    sizes = np.diff(np.r_[starts, n])
-    group_end = np.repeat(starts + sizes, sizes)
-    partners = group_end - np.arange(n) - 1
-    total = int(partners.sum())
-    if total == 0:
-        return pd.DataFrame({"item_a": [], "item_b": [], "n": []}, dtype="int64")
-    a_rows = np.repeat(np.arange(n), partners)
-    first_partner = np.repeat(np.cumsum(partners) - partners, partners)
-    b_rows = a_rows + 1 + (np.arange(total) - first_partner)
-    a, b = item[a_rows], item[b_rows]
-    if item.min() >= 0 and item.max() < 2**31:
-        # Both ids fit in 31 bits: count one packed 64-bit code per pair (a fast 1-d unique).
-        codes, counts = np.unique((a.astype(np.int64) << 32) | b, return_counts=True)
-        return pd.DataFrame(
-            {"item_a": codes >> 32, "item_b": codes & 0xFFFFFFFF, "n": counts.astype("int64")}
-        )
-    uniq, counts = np.unique(np.stack([a, b], axis=1), axis=0, return_counts=True)
-    return pd.DataFrame({"item_a": uniq[:, 0], "item_b": uniq[:, 1], "n": counts.astype("int64")})
-
-
-def _fold(parts: list[pd.DataFrame]) -> pd.DataFrame:
-    merged = pd.concat(parts, ignore_index=True)
-    return merged.groupby(["item_a", "item_b"], as_index=False, sort=False)["n"].sum()
-
-
-def _task_pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    carry = pd.DataFrame({"entity": [], "item": []}, dtype="int64")
-    running: list[pd.DataFrame] = []
-    running_rows = 0
-    buffered: list[pd.DataFrame] = [carry]
-    buffered_rows = 0
+BLOCK_ITEMS = 500
+PAIRS_AT_ONCE = 4_000_000
+
+
+def _counted(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """How often each pair (a, b) occurs."""
+    if len(a) and min(a.min(), b.min()) >= 0 and max(a.max(), b.max()) < 2**31:
+        # Both ids fit in 31 bits: one packed 64-bit code per pair is much faster to count.
+        codes, counts = np.unique((a << 32) | b, return_counts=True)
+        a, b = codes >> 32, codes & 0xFFFFFFFF
+    else:
+        pairs, counts = np.unique(np.stack([a, b], axis=1), axis=0, return_counts=True)
+        a, b = pairs[:, 0], pairs[:, 1]
+    return pd.DataFrame({"item_a": a, "item_b": b, "n": counts.astype("int64")})
+
+
+def _block_pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of the batch's block rows, at most about ``PAIRS_AT_ONCE`` at a time."""
+    left, right = batch.column("left_items"), batch.column("right_items")
+    left_sizes, right_sizes = (c.value_lengths().to_numpy().astype("int64") for c in (left, right))
+    left_items, right_items = (c.flatten().to_numpy() for c in (left, right))
+    row = np.repeat(np.arange(len(left)), left_sizes)
+    place = np.arange(len(left_items)) - (np.cumsum(left_sizes) - left_sizes)[row]
+    # Within one block, an item meets only the items after it.
+    skipped = np.where(batch.column("same").to_numpy(zero_copy_only=False)[row], place + 1, 0)
+    partners = right_sizes[row] - skipped
+    first = (np.cumsum(right_sizes) - right_sizes)[row] + skipped
+    ends = np.cumsum(partners)
+    start = 0
+    while start < len(partners):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + PAIRS_AT_ONCE, "right")))
+        here = partners[start:stop]
+        offsets = np.repeat(first[start:stop] - (np.cumsum(here) - here), here)
+        yield np.repeat(left_items[start:stop], here), right_items[np.arange(len(offsets)) + offsets]
+        start = stop
+
+
+def _task_pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    running = pd.DataFrame({"item_a": [], "item_b": [], "n": []}, dtype="int64")
+    waiting: list[pd.DataFrame] = []
     for batch in batches:
-        buffered.append(batch)
-        buffered_rows += len(batch)
-        if buffered_rows < CHUNK_ROWS:
-            continue
-        chunk = pd.concat(buffered, ignore_index=True)
-        last = chunk["entity"].iat[-1]
-        done = chunk[chunk["entity"] != last]
-        carry = chunk[chunk["entity"] == last]
-        buffered, buffered_rows = [carry], len(carry)
-        part = _chunk_pair_counts(done["entity"].to_numpy(), done["item"].to_numpy())
-        running.append(part)
-        running_rows += len(part)
-        if running_rows > FLUSH_ROWS:
-            folded = _fold(running)
-            if len(folded) > FLUSH_ROWS // 2:
-                yield folded
-                running, running_rows = [], 0
-            else:
-                running, running_rows = [folded], len(folded)
-    chunk = pd.concat(buffered, ignore_index=True)
-    running.append(_chunk_pair_counts(chunk["entity"].to_numpy(), chunk["item"].to_numpy()))
-    folded = _fold(running)
-    if len(folded):
-        yield folded
-
-
-def co_occurrence(pairs: DataFrame, entity: str, item: str, partitions: int | None = None) -> DataFrame:
+        for a, b in _block_pairs(batch):
+            waiting.append(_counted(a, b))
+            if sum(map(len, waiting)) > PAIRS_AT_ONCE:
+                running = pd.concat([running, *waiting]).groupby(["item_a", "item_b"], as_index=False, sort=False).sum()
+                waiting = []
+                if len(running) > PAIRS_AT_ONCE:
+                    yield pa.RecordBatch.from_pandas(running, preserve_index=False)
+                    running = running.iloc[:0]
+    yield pa.RecordBatch.from_pandas(pd.concat([running, *waiting]), preserve_index=False)
+
+
+def co_occurrence(pairs: DataFrame, entity: str, item: str) -> DataFrame:
     """For every pair of distinct items (item_a < item_b) with a common entity, the number of
-    distinct entities holding both. ``pairs`` may repeat rows; they are de-duplicated first."""
-    spark = pairs.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct_pairs = (
-        pairs.select(F.col(entity).cast("long").alias("entity"), F.col(item).cast("long").alias("item"))
-        .distinct()
-        .repartition(n, "entity")
-        .sortWithinPartitions("entity", "item")
+    distinct entities holding both. ``pairs`` may repeat rows."""
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last_block = F.floor((F.size("items") - 1) / BLOCK_ITEMS).cast("int")
+
+    def block(number: str) -> Column:
+        return F.slice("items", F.col(number) * BLOCK_ITEMS + 1, BLOCK_ITEMS)
+
+    blocks = (
+        pairs.groupBy(F.col(entity).alias("entity"))
+        .agg(F.array_sort(F.collect_set(F.col(item).cast("long"))).alias("items"))
+        .where(F.size("items") > 1)
+        .select("entity", "items", F.explode(F.sequence(F.lit(0), last_block)).alias("i"))
+        .select("entity", "items", "i", F.explode(F.sequence("i", last_block)).alias("j"))
+        .select("entity", "i", "j", block("i").alias("left_items"), block("j").alias("right_items"))
+        .repartition(tasks, "entity", "i", "j")
+        .select("left_items", "right_items", (F.col("i") == F.col("j")).alias("same"))
     )
-    partial = distinct_pairs.mapInPandas(_task_pair_counts, PAIR_SCHEMA)
-    return partial.groupBy("item_a", "item_b").agg(F.sum("n").alias("n"))
+    counts = blocks.mapInArrow(_task_pair_counts, "item_a bigint, item_b bigint, n bigint")
+    return counts.groupBy("item_a", "item_b").agg(F.sum("n").alias("n"))
 
 
 def city_pair_co_visitors(visits: DataFrame, known_city_ids: DataFrame) -> DataFrame:
     """Pairs of known city ids (city_a < city_b) and how many distinct customers visited both."""
     known = known_city_ids.select(F.col("city_id").alias("city_id_visited")).distinct()
-    # One city may hold a large share of all visits: broadcast the known ids if few, else salt.
     scoped = filter_join(visits.select("customer_id", "city_id_visited"), known, ["city_id_visited"])
     return co_occurrence(scoped, "customer_id", "city_id_visited").select(
         F.col("item_a").alias("city_a"), F.col("item_b").alias("city_b"), F.col("n").alias("customers")
     )
+
+
+def top_partners(pairs: DataFrame, top: int = 3) -> DataFrame:
+    """For every city of ``city_pair_co_visitors``, the partner cities sharing most customers.
+
+    ``partner_rank`` is 1 plus the number of partners that share more; ties are all kept.
+    """
+    both_ways = F.array(
+        F.struct(F.col("city_a").alias("city_id"), F.col("city_b").alias("partner_city_id")),
+        F.struct(F.col("city_b").alias("city_id"), F.col("city_a").alias("partner_city_id")),
+    )
+    most_shared = Window.partitionBy("city_id").orderBy(F.desc("customers"))
+    return (
+        pairs.select(F.inline(both_ways), "customers")
+        .withColumn("partner_rank", F.rank().over(most_shared))
+        .where(F.col("partner_rank") <= top)
+    )

@@ -1,12 +1,10 @@
-"""Skew-proof filtering joins: a checked broadcast, else salting.
+"""Joins that share a hot key between tasks.
 
-A semi- or anti-join of a large table against a set of keys shuffles the large table by key, so
-one key holding a third of the rows lands in one task. When the key side is the output of an
-aggregation, adaptive execution cannot split that task either: its skew handling needs a plain
-shuffle on both sides. ``salted_filter_join`` spreads every key of the large side over
-``buckets`` sub-keys (a salt taken from the row itself) and repeats each key of the small side
-once per bucket, so a hot key is shared by ``buckets`` tasks. The small side grows by the
-constant factor ``buckets``; the large side is not copied.
+``filter_join`` keeps or drops the rows of a large table by a set of keys. The key set is written
+first, so Spark knows its size when it plans the join: it broadcasts a small set, and otherwise
+shuffles both sides plainly, which lets adaptive execution split a hot key's partition. (It can't
+when one side is the output of an aggregation.) ``salted_inner_join`` is for streams, where
+adaptive execution doesn't run.
 """
 
 from __future__ import annotations
@@ -14,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import new_work_dir
+
 SALT_BUCKETS = 32
 _SALT = "_salt"
-# Largest key set that is broadcast: keys are short (ids, file names), so this stays tens of MB.
-BROADCAST_KEY_ROWS = 200_000
 
 
 def row_salt(columns: list[str], buckets: int = SALT_BUCKETS) -> Column:
@@ -25,29 +23,6 @@ def row_salt(columns: list[str], buckets: int = SALT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(buckets))
 
 
-def salted_filter_join(
-    big: DataFrame,
-    small: DataFrame,
-    keys: list[str],
-    how: str = "left_semi",
-    salt: Column | None = None,
-    buckets: int = SALT_BUCKETS,
-) -> DataFrame:
-    """``big`` rows with (``left_semi``) or without (``left_anti``) a matching key in ``small``.
-
-    ``salt`` picks each big row's bucket (default: a hash of all its columns); it must lie in
-    [0, buckets). Rows are never multiplied, whatever the key repeats in ``small``.
-    """
-    if how not in ("left_semi", "left_anti"):
-        raise ValueError("salted_filter_join supports left_semi and left_anti")
-    chosen = row_salt(big.columns, buckets) if salt is None else salt
-    salted = big.withColumn(_SALT, chosen.cast("long"))
-    spread = small.select(*keys).withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
-    )
-    return salted.join(spread, [*keys, _SALT], how).drop(_SALT)
-
-
 def salted_inner_join(
     big: DataFrame,
     small: DataFrame,
@@ -67,25 +42,12 @@ def salted_inner_join(
     return salted.join(spread, [*keys, _SALT]).drop(_SALT)
 
 
-def filter_join(
-    big: DataFrame,
-    small: DataFrame,
-    keys: list[str],
-    how: str = "left_semi",
-    salt: Column | None = None,
-    buckets: int = SALT_BUCKETS,
-    broadcast_rows: int = BROADCAST_KEY_ROWS,
-) -> DataFrame:
-    """Semi- or anti-join ``big`` against the keys of ``small``, never funnelling a hot key.
+def filter_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:
+    """``big`` rows with (``left_semi``) or without (``left_anti``) a matching key in ``small``.
 
-    The distinct keys are checkpointed to the shared checkpoint folder (computed once) and
-    counted, stopping at ``broadcast_rows + 1``. A key set within that bound is broadcast, so
-    the large side is not shuffled at all; a larger one falls back to ``salted_filter_join``.
+    The distinct keys are computed once, into a folder under the shared checkpoint folder.
     """
-    from quarry.session import checkpoint_root
-
-    checkpoint_root(big.sparkSession)
-    key_set = small.select(*keys).distinct().checkpoint(eager=True)
-    if key_set.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        return big.join(F.broadcast(key_set), keys, how)
-    return salted_filter_join(big, key_set, keys, how, salt=salt, buckets=buckets)
+    spark = big.sparkSession
+    folder = new_work_dir(spark, "keys")
+    small.select(*keys).distinct().write.parquet(folder)
+    return big.join(spark.read.parquet(folder), keys, how)

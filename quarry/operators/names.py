@@ -18,6 +18,7 @@ from quarry.functions.canonical import (
     rules_of_set,
     with_rules,
 )
+from quarry.operators.approx import distinct_per_key
 
 
 def canonicalize_titles(titles: DataFrame, rules: Column, column: str = "account_title") -> DataFrame:
@@ -36,16 +37,20 @@ def _title_counts(titles: DataFrame, column: str = "account_title") -> DataFrame
 def merge_records(titles: DataFrame, rules: Column) -> DataFrame:
     """One record per canonical name: rows, distinct record ids and the sorted distinct titles.
 
-    Rows with a null title are left out. The distinct titles are gathered per canonical name
-    after a partial (per-task) de-duplication, so a company holding a large share of the rows
-    sends each of its distinct titles once per task, not once per row.
+    Rows with a null title are left out. Titles and record ids are aggregated apart: together,
+    Spark would group by record first and carry a set of titles for each.
     """
     canon = canonicalize_titles(titles.where(F.col("account_title").isNotNull()), rules)
-    return canon.groupBy("canonical_title").agg(
+    records = canon.groupBy("canonical_title").agg(
         F.count(F.lit(1)).alias("record_count"),
         F.count_distinct("record_id").alias("distinct_records"),
-        F.array_sort(F.collect_set("account_title")).alias("titles"),
     )
+    spellings = (
+        canonicalize_titles(_title_counts(titles), rules)
+        .groupBy("canonical_title")
+        .agg(F.array_sort(F.collect_list("account_title")).alias("titles"))
+    )
+    return records.join(spellings, "canonical_title")
 
 
 def rule_hit_counts(titles: DataFrame, rules: DataFrame, rule_sets: tuple[str, ...]) -> DataFrame:
@@ -129,12 +134,10 @@ def canonical_by_source(titles: DataFrame, rules: Column) -> DataFrame:
     return canon.groupBy("canonical_title", "source_system").agg(F.count(F.lit(1)).alias("records"))
 
 
-def distinct_titles_approx(titles: DataFrame, rules: Column, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct raw titles per canonical name (HyperLogLog++)."""
+def distinct_titles_approx(titles: DataFrame, rules: Column) -> DataFrame:
+    """Estimated number of distinct raw titles per canonical name."""
     canon = canonicalize_titles(titles.where(F.col("account_title").isNotNull()), rules)
-    return canon.groupBy("canonical_title").agg(
-        F.approx_count_distinct("account_title", rsd).alias("distinct_titles")
-    )
+    return distinct_per_key(canon, "canonical_title", "account_title", "distinct_titles")
 
 
 def shadowed_rules(titles: DataFrame, rules: DataFrame, rule_set: str) -> DataFrame:

@@ -103,6 +103,11 @@ def attribute_breakdown(visits: DataFrame, customers: DataFrame, cities: DataFra
     The fact table is reduced to one row per (customer, city) before either join.
     """
     pairs = visits.groupBy("customer_id", "city_id_visited").agg(_rows().alias("n"))
+    return breakdown_of_counts(pairs, customers, cities)
+
+
+def breakdown_of_counts(pairs: DataFrame, customers: DataFrame, cities: DataFrame) -> DataFrame:
+    """``attribute_breakdown`` from the number of visits ``n`` per customer and city."""
     by_gender = (
         pairs.join(customers.select("customer_id", "gender"), "customer_id")
         .groupBy("city_id_visited", "gender")
@@ -163,42 +168,41 @@ def complete_coverage(visits: DataFrame, customers: DataFrame, cities: DataFrame
 
 
 def missing_pairs(
-    visits: DataFrame, customers: DataFrame, cities: DataFrame, max_items: int = 100_000
+    visits: DataFrame, customers: DataFrame, cities: DataFrame, block_cities: int = 1_000
 ) -> DataFrame:
     """Every (customer_id, city_id) pair of distinct valid ids that has no visit.
 
-    The answer is a complement, so its size is customers x cities minus the visited pairs. It
-    is produced per customer from a city id list minus that customer's visited cities. A city
-    list travels as one scalar value of at most about ``max_items`` ids: larger city tables are
-    cut into that many hash blocks, each handled the same way, and the blocks' rows are united.
-    Visited lists hold at most one entry per city of the block.
+    The answer is a complement, so its size is customers x cities minus the visited pairs. City
+    ids are dealt into blocks of about ``block_cities`` by hash. Each customer gets one row per
+    block, which meets the block's id list and loses the cities the customer visited. Lists stay
+    the size of a block, and visits are grouped once, however many cities there are.
     """
     city_ids = cities.select("city_id").distinct()
-    n_items = city_ids.count()
-    blocks = max(1, -(-n_items // max_items))
-    entity_ids = customers.select("customer_id").distinct()
-    seen_pairs = visits.select("customer_id", F.col("city_id_visited").alias("city_id")).distinct()
-    empty = F.array().cast("array<bigint>")
-    parts = []
-    for b in range(blocks):
-        in_block = F.pmod(F.xxhash64("city_id"), F.lit(blocks)) == b if blocks > 1 else F.lit(True)
-        block_ids = city_ids.where(in_block).agg(F.array_sort(F.collect_list("city_id"))).scalar()
-        visited = (
-            seen_pairs.where(in_block)
-            .groupBy("customer_id")
-            .agg(F.collect_list("city_id").alias("seen"))
-        )
-        per_entity = entity_ids.join(visited, "customer_id", "left")
-        parts.append(
-            per_entity.select(
-                "customer_id",
-                F.explode(F.array_except(block_ids, F.coalesce("seen", empty))).alias("city_id"),
-            )
+    blocks = city_ids.agg(F.greatest(F.ceil(_rows() / block_cities), F.lit(1)).alias("n")).scalar()
+
+    def numbered(df: DataFrame) -> DataFrame:
+        return df.withColumn("block", F.pmod(F.xxhash64("city_id"), blocks))
+
+    block_ids = numbered(city_ids).groupBy("block").agg(F.collect_list("city_id").alias("ids"))
+    seen = (
+        numbered(visits.select("customer_id", F.col("city_id_visited").alias("city_id")).distinct())
+        .join(city_ids, "city_id", "left_semi")
+        .groupBy("customer_id", "block")
+        .agg(F.collect_list("city_id").alias("seen"))
+    )
+    return (
+        customers.select("customer_id")
+        .distinct()
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .join(seen, ["customer_id", "block"], "left")
+        .join(block_ids, "block")
+        .select(
+            "customer_id",
+            F.explode(
+                F.array_except("ids", F.coalesce("seen", F.array().cast("array<bigint>")))
+            ).alias("city_id"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
 
 
 def cities_never_visited(visits: DataFrame, cities: DataFrame) -> DataFrame:
@@ -315,14 +319,18 @@ def edge_events(
     """Each customer's earliest (or latest) visit date with every visit on that date.
 
     The edge date is taken over all of the customer's visits, unknown cities included, before
-    the city join; ties and repeated rows are all kept. The visits are matched to the per-id
-    edge dates on (customer_id, date), so a hot customer's rows spread over many dates.
+    the city join; ties and repeated rows are all kept. Visits are read once, and the rank filter
+    lets every task drop later dates before the shuffle, so a hot customer sends few rows.
     """
-    pick = F.max if latest else F.min
     name = "last_visited" if latest else "first_visited"
-    edges = visits.groupBy("customer_id").agg(pick("date_visited").alias("date_visited"))
-    hits = visits.select("customer_id", "city_id_visited", "date_visited").join(
-        edges, ["customer_id", "date_visited"]
+    by_date = Window.partitionBy("customer_id").orderBy(
+        F.desc("date_visited") if latest else F.asc("date_visited")
+    )
+    hits = (
+        visits.select("customer_id", "city_id_visited", "date_visited")
+        .withColumn("date_rank", F.rank().over(by_date))
+        .where(F.col("date_rank") == 1)
+        .drop("date_rank")
     )
     return (
         hits.join(_city_names(cities), "city_id_visited")

@@ -402,6 +402,20 @@ GROUP BY 1, 2
 """
 
 
+def city_pair_co_visitors_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every city, the partner cities sharing the most customers with it, ranked with ties."""
+    return covisit.top_partners(city_pair_co_visitors(spark, data_dir))
+
+
+CITY_PAIR_CO_VISITORS_TOP_SQL = f"""
+WITH pairs AS ({CITY_PAIR_CO_VISITORS_SQL}),
+both_ways AS (SELECT city_a AS city_id, city_b AS partner_city_id, customers FROM pairs
+              UNION ALL SELECT city_b, city_a, customers FROM pairs)
+SELECT *, rank() OVER (PARTITION BY city_id ORDER BY customers DESC) AS partner_rank
+FROM both_ways QUALIFY partner_rank <= 3
+"""
+
+
 def customer_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visiting customer id, the longest gap in days between visit dates."""
     v, _, _ = _inputs(spark, data_dir)

@@ -8,7 +8,6 @@ with the setting unset gets a fresh folder of its own, so that tests and laptop
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -81,9 +80,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder path under the shared checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, uniquely named folder path under the shared checkpoint root (Spark makes the folder
+    when it first writes there)."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -7,6 +7,7 @@ import os
 import pyarrow.parquet as pq
 
 from quarry.operators import trips
+from quarry.plans import trips as plans
 from quarry.session import new_work_dir
 from quarry.sources.csvfiles import read_csv_lines
 
@@ -54,11 +55,23 @@ def test_loading_files_equals_loading_the_table(spark):
 
 
 def test_load_csv_folder_appends_accepted_files(spark):
-    from quarry.plans import trips as plans
-
     folder = new_work_dir(spark, "csv-folder").removeprefix("file:")
     _write_deliveries(folder)
     target = f"{new_work_dir(spark, 'csv-folder-target')}/trips"
     report = plans.load_csv_folder(spark, folder, target)
     stored = spark.read.parquet(target)
     assert report.rows_loaded == stored.count() > 0
+
+
+def test_a_transformation_cannot_hide_a_bad_line(spark):
+    # Made-up files: the second one's bad line has a payment type that the transformation drops.
+    good = "1,2021-01-01 00:00:00,2021-01-01 00:10:00,1,2.5,1,N,1,2,{},9,0,0,0,0,0,9,0"
+    folder = new_work_dir(spark, "transform-test").removeprefix("file:")
+    os.makedirs(folder)
+    for name, last in (("a", good.format(2)), ("b", good.format(3).replace("2.5", "far"))):
+        with open(f"{folder}/{name}.csv", "w") as f:
+            f.write("\n".join(["header", good.format(1), last]) + "\n")
+    target = f"{new_work_dir(spark, 'transform-target')}/trips"
+    report = plans.load_csv_folder(spark, folder, target, lambda rows: rows.where("payment_type = 1"))
+    assert report.rows_loaded == 1
+    assert [r.trip_distance for r in spark.read.parquet(target).collect()] == [2]

@@ -1,9 +1,9 @@
-"""Filtering joins give the plain join's rows on both paths: checked broadcast and salting."""
+"""Filtering joins give the plain join's rows, broadcast or shuffled."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import filter_join, salted_filter_join, salted_inner_join
+from quarry.operators.joins import filter_join, salted_inner_join
 
 from tabletools import normalize
 
@@ -20,14 +20,32 @@ def tables(spark):
 
 
 @pytest.mark.parametrize("how", ["left_semi", "left_anti"])
-@pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_filter_join_paths_agree(spark, tables, how, broadcast_rows):
+def test_filter_join_equals_the_plain_join(spark, tables, how):
     big, small = tables
     want = big.join(small.select("k"), "k", how).collect()
-    got = filter_join(big, small, ["k"], how, broadcast_rows=broadcast_rows).collect()
-    assert normalize(got) == normalize(want)
-    salted = salted_filter_join(big, small, ["k"], how, buckets=7).collect()
-    assert normalize(salted) == normalize(want)
+    assert normalize(filter_join(big, small, ["k"], how).collect()) == normalize(want)
+
+
+def test_small_key_sets_are_broadcast_and_hot_keys_of_others_are_split(spark, tables):
+    big, small = tables
+    assert "BroadcastHashJoin" in filter_join(big, small, ["k"])._jdf.queryExecution().toString()
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    saved = {name: spark.conf.get(name, None) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        joined = filter_join(big.repartition(8), small, ["k"])
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().toString()
+    finally:
+        for name, value in saved.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def test_salted_inner_join_equals_the_plain_join(spark, tables):

@@ -29,6 +29,7 @@ REPORTS = [
     (plans.city_top_visitors, plans.CITY_TOP_VISITORS_SQL),
     (plans.visit_late_arrivals, plans.VISIT_LATE_ARRIVALS_SQL),
     (plans.city_pair_co_visitors, plans.CITY_PAIR_CO_VISITORS_SQL),
+    (plans.city_pair_co_visitors_top, plans.CITY_PAIR_CO_VISITORS_TOP_SQL),
     (plans.customer_visit_gaps, plans.CUSTOMER_VISIT_GAPS_SQL),
 ]
 
@@ -42,12 +43,12 @@ def test_report_matches_sql(spark, job, sql, folder):
     assert_same_rows(job(spark, d), run_duckdb(sql, d))
 
 
-def test_co_visitors_with_small_chunks_and_a_hot_customer(spark, monkeypatch):
-    """Chunk boundaries inside a customer's rows and flushes of the running counts change nothing."""
+def test_co_visitors_with_small_blocks_and_a_hot_customer(spark, monkeypatch):
+    """Customers cut into many blocks and flushes of the running counts change nothing."""
     from quarry.operators import covisit
 
-    monkeypatch.setattr(covisit, "CHUNK_ROWS", 7)
-    monkeypatch.setattr(covisit, "FLUSH_ROWS", 5)
+    monkeypatch.setattr(covisit, "BLOCK_ITEMS", 7)
+    monkeypatch.setattr(covisit, "PAIRS_AT_ONCE", 50)
     # Customer 1 visits every city (twice each); the others visit a few.
     rows = [(1, c) for c in range(10) for _ in range(2)] + [(2, 1), (2, 3), (3, 3), (3, 1), (3, 9), (4, 5)]
     visits = spark.createDataFrame(rows, "customer_id bigint, city_id_visited bigint")
@@ -69,6 +70,6 @@ def test_missing_pairs_in_blocks_equals_one_block(spark, sf0001):
     cu = valid_customers(spark.read.parquet(f"{sf0001}/travel_customers.parquet"))
     ci = valid_cities(spark.read.parquet(f"{sf0001}/travel_cities.parquet"))
     whole = travel.missing_pairs(v, cu, ci).collect()
-    blocked = travel.missing_pairs(v, cu, ci, max_items=300).collect()
+    blocked = travel.missing_pairs(v, cu, ci, block_cities=300).collect()
     assert sorted(whole) == sorted(blocked)
     assert len(whole) > 0
