@@ -190,11 +190,15 @@ def missing_pairs(
         .groupBy("customer_id", "block")
         .agg(F.collect_list("city_id").alias("seen"))
     )
+    # The rows are few and short before the last step makes the pairs, so adaptive execution would
+    # put them into too few tasks; a fixed number of partitions keeps them spread.
+    tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         customers.select("customer_id")
         .distinct()
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .join(seen, ["customer_id", "block"], "left")
+        .repartition(tasks, "customer_id", "block")
         .join(block_ids, "block")
         .select(
             "customer_id",

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -32,12 +32,16 @@ class _BatchFolders:
         df.select(*cols).write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
     def all_rows(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        if not self._matching(self.path):
             return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def _matching(self, pattern: str) -> list[JavaObject]:
+        """Existing paths that match a pattern; other problems with the storage are errors."""
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(pattern)
+        found = path.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(path) or []
+        return [status.getPath() for status in found]
 
 
 class BatchAppend(_BatchFolders):
@@ -93,10 +97,8 @@ class Changelog(_BatchFolders):
 
     def _newest_snapshot(self, before: int | None) -> int | None:
         """The batch of the newest finished snapshot, if any, older than ``before``."""
-        sc = self.spark.sparkContext
-        pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{self._snapshots}/upto=*/_SUCCESS")
-        files = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        upto = [int(f.getPath().getParent().getName().removeprefix("upto=")) for f in files]
+        files = self._matching(f"{self._snapshots}/upto=*/_SUCCESS")
+        upto = [int(f.getParent().getName().removeprefix("upto=")) for f in files]
         return max((u for u in upto if before is None or u < before), default=None)
 
     def _since_snapshot(self, before: int | None) -> DataFrame:
