@@ -292,6 +292,7 @@ def similar_documents(
 
     groups = connected_components(links)
     placed = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    smallest = placed.where("size > 0").groupBy("component").agg(F.min("id").alias("component_id"))
+    # Read back from a file, so that Spark can split the members of a very large component over tasks.
+    smallest = stored(placed.where("size > 0").groupBy("component").agg(F.min("id").alias("component_id")), "smallest")
     named = placed.join(smallest, "component", "left")
     return named.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
