@@ -34,8 +34,8 @@ NGRAM = 5
 THRESHOLD = (75, 100)
 COMMON_SHARE = 0.0025
 # N-grams of one owner task, and of one flush of a task that deals them out.
-OWNED = 1_500_000
-FLUSHED = 2_000_000
+OWNED = 1_000_000
+FLUSHED = 1_000_000
 
 _FACTORS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 _ROW_SHIFT, _TOKEN_BITS, _RARITY_BITS = np.uint64(48), np.uint64(0xFFFFFFFFFFFF), np.uint64(16)

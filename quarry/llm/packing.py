@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,8 +25,8 @@ SEQUENCE_TOKENS = 4096
 POOL_TOKENS = 4_000_000
 CACHED_WORDS = 1_000_000
 TEXTS_AT_ONCE = 1_000
-BLOCK_BYTES = (2 << 20) - 1
-
+BLOCK_BYTES = (1 << 20) - 1
+PIECES_AT_ONCE = 500
 
 _JOINED = 1_000
 _ALNUM = np.zeros(256, bool)
@@ -200,18 +200,20 @@ def _at_powers_of_two(pieces: list[tuple[int, int, int]]) -> list[list[tuple[int
 
 
 def _pack_task(tokenizer_file: str, end_id: int, room: int):
-    def packed(docs: list[pa.Array], ids: list[np.ndarray], first: int) -> tuple[pa.RecordBatch, int]:
-        sequences = pack([len(x) for x in ids], room)
-        rows = [(doc, start, length, first + k) for k, sequence in enumerate(sequences) for doc, start, length in sequence]
+    def packed(docs: list[pa.Array], ids: list[np.ndarray], first: int) -> Generator[pa.RecordBatch, None, int]:
+        """The pieces of one pool. Its sequences are numbered from ``first``; returns the next number."""
+        names, totals = pa.concat_arrays(docs), np.array([len(x) for x in ids])
+        rows = [(*piece, first + k) for k, sequence in enumerate(pack(totals.tolist(), room)) for piece in sequence]
         doc, start, length, number = (np.array(x, np.int64) for x in zip(*rows))
         before = np.cumsum(length) - length
-        heads = np.concatenate(([True], number[1:] != number[:-1]))
-        offset = before - np.repeat(before[heads], np.diff(np.append(np.flatnonzero(heads), len(number))))
-        columns = [
-            pa.concat_arrays(docs).take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(np.array([len(x) for x in ids])[doc]),
-            pa.array(number), pa.array(offset), pa.array([ids[d][s : s + n].astype("<u4").tobytes() for d, s, n, _ in rows], pa.binary()),
-        ]
-        return pa.RecordBatch.from_arrays(columns, ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]), first + len(sequences)
+        heads = np.flatnonzero(np.concatenate(([True], number[1:] != number[:-1])))
+        offset = before - np.repeat(before[heads], np.diff(np.append(heads, len(number))))
+        for at in range(0, len(rows), PIECES_AT_ONCE):
+            part = slice(at, at + PIECES_AT_ONCE)
+            tokens = [ids[d][s : s + n].astype("<u4").tobytes() for d, s, n, _ in rows[part]]
+            columns = [names.take(pa.array(doc[part])), *[pa.array(x[part]) for x in (start, length, totals[doc], number, offset)], pa.array(tokens, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+        return int(number[-1]) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, number = _tokenizer(tokenizer_file), TaskContext.get().partitionId() << 32
@@ -224,12 +226,10 @@ def _pack_task(tokenizer_file: str, end_id: int, room: int):
                 ids += encoded
                 held += sum(map(len, encoded))
                 if held > POOL_TOKENS:
-                    rows, number = packed(docs, ids, number)
+                    number = yield from packed(docs, ids, number)
                     docs, ids, held = [], [], 0
-                    yield from (rows.slice(k, 500) for k in range(0, len(rows), 500))
         if ids:
-            rows, _ = packed(docs, ids, number)
-            yield from (rows.slice(k, 500) for k in range(0, len(rows), 500))
+            yield from packed(docs, ids, number)
 
     return run
 
