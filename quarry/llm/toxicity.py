@@ -27,6 +27,7 @@ PREFIXES = (4, 5, 6)
 # Of these documents, this many stretches with a toxic word and twice as many others are the chains.
 CHAINS = 3_000
 WINDOW = 24
+FEATURES_AT_ONCE = 1 << 20
 _FILTER_BITS = np.uint64(44)
 
 _MARKS = np.zeros(256, bool)
@@ -102,12 +103,25 @@ class ToxicityField:
         return self.bias + np.bincount(at // features.shape[1], self.weights[which], minlength=len(features))
 
 
+def _has_any(features: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which rows of a feature table hold a feature of the sorted ``known``."""
+    has = np.zeros(len(features), bool)
+    for at in range(0, len(features) if len(known) else 0, FEATURES_AT_ONCE // 4):
+        part = features[at : at + FEATURES_AT_ONCE // 4]
+        has[at : at + len(part)] = (known[np.minimum(np.searchsorted(known, part), len(known) - 1)] == part).any(axis=1)
+    return has
+
+
 def _doc_counts(known: np.ndarray, features: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct pairs of a known feature's index and a document that has it."""
-    which = np.minimum(np.searchsorted(known, features), len(known) - 1)
-    found = known[which] == features
-    pairs = np.unique(which[found] * np.int64(docs.max(initial=0) + 1) + docs[found])
-    return pairs // (docs.max(initial=0) + 1), pairs % (docs.max(initial=0) + 1)
+    span, parts = np.int64(docs.max(initial=0) + 1), [np.zeros(0, np.int64)]
+    for at in range(0, len(features), FEATURES_AT_ONCE):
+        part = features[at : at + FEATURES_AT_ONCE]
+        which = np.minimum(np.searchsorted(known, part), len(known) - 1)
+        found = known[which] == part
+        parts.append(np.unique(which[found] * span + docs[at : at + FEATURES_AT_ONCE][found]))
+    pairs = np.unique(np.concatenate(parts))
+    return pairs // span, pairs % span
 
 
 def _key_features(docs: np.ndarray, features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -151,17 +165,18 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = 60) -> ToxicityField:
     if not tables:
         return blank
     features, docs = np.concatenate(tables), np.concatenate(rows)
+    del tables, rows
     keys = _key_features(docs, features, toxic) if len(docs) else []
     if not len(keys):
         return blank
-    labels = np.isin(features, keys).any(axis=1)
+    labels = _has_any(features, keys)
     rng = np.random.default_rng(1)
     marked = np.flatnonzero(labels)
     marked = rng.choice(marked, min(len(marked), CHAINS), replace=False)
     used, often = np.unique(features[labels], return_counts=True)
     used = used[often >= 2]
     # Words that share a feature with toxic ones but are not labelled so are the hard cases.
-    doubtful = np.flatnonzero(~labels & np.isin(features, used).any(axis=1))
+    doubtful = np.flatnonzero(~labels & _has_any(features, used))
     if len(doubtful):
         doubtful = rng.choice(doubtful, CHAINS)
     centres = np.concatenate((marked, doubtful, rng.integers(0, len(docs), CHAINS)))
