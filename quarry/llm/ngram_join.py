@@ -36,6 +36,8 @@ COMMON_SHARE = 0.0025
 # N-grams of one owner task, and of one flush of a task that deals them out.
 OWNED = 1_000_000
 FLUSHED = 1_000_000
+# Ids of dealt sets that a task remembers, to deal the n-grams of copies only once.
+REMEMBERED = 1 << 20
 
 _FACTORS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 _ROW_SHIFT, _TOKEN_BITS, _RARITY_BITS = np.uint64(48), np.uint64(0xFFFFFFFFFFFF), np.uint64(16)
@@ -132,7 +134,9 @@ def _deal(size: int, owners: int, common: np.ndarray):
     """Deal every set's n-grams out to the owners of hash ranges.
 
     The low 16 bits of what is dealt tell how common the n-gram is, if that is known. N-grams known
-    to be common need no owner and are spread by set.
+    to be common need no owner and are spread by set. All copies of a text have one set, which a task
+    deals once, so a very large group of copies costs its owners one set for each task. A task may
+    forget a set when another takes its slot, and deals it again if it returns; owners drop repeats.
     """
 
     def flush(sets: list[np.ndarray], grams: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -143,10 +147,17 @@ def _deal(size: int, owners: int, common: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, tokens, held = [EMPTY], [EMPTY], 0
+        dealt = np.arange(1, REMEMBERED + 1, dtype=U64)  # no id belongs in the slot that holds it here
         for batch in batches:
             for block in text_blocks(batch.column(0)):
                 rows, grams = ngram_sets(block, size)
-                sets.append(_set_ids(block, rows, grams)[1][rows])
+                ids = _set_ids(block, rows, grams)[1]
+                new = np.zeros(len(block), bool)
+                new[np.unique(ids, return_index=True)[1]] = True
+                new &= dealt[ids % U64(REMEMBERED)] != ids
+                dealt[ids[new] % U64(REMEMBERED)] = ids[new]
+                rows, grams = rows[new[rows]], grams[new[rows]]
+                sets.append(ids[rows])
                 tokens.append(grams)
                 held += len(grams)
                 if held > FLUSHED:

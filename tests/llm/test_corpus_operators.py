@@ -95,6 +95,14 @@ def test_similar_documents_match_brute_force(spark):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(s), parent[i]) for i, s in enumerate(sets)}
 
 
+def test_copies_deal_their_ngrams_once():
+    texts = [prose(k % 2, 60) for k in range(400)]
+    batches = [pa.record_batch([pa.array(texts[at : at + 100])], names=["text"]) for at in range(0, 400, 100)]
+    for common in (np.zeros(0, np.uint64), np.sort(ngram_join.ngram_sets(next(iter(text_blocks(pa.array(texts[:1])))))[1])):
+        dealt = pa.Table.from_batches(ngram_join._deal(5, 3, common)(iter(batches)))
+        assert sum(len(grams) // 8 for grams in dealt.column("grams").to_pylist()) == 2 * 56
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 12)] + [(50, k) for k in range(60, 70)] + [(3, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
