@@ -27,11 +27,13 @@ BLOCK = SPACED | frozenset(
 # What a start tag ends if it is open, and the elements beyond which it doesn't look.
 _CELLS, _ROWS, _LISTS = ("td", "th"), ("tr", "td", "th"), frozenset(("ul", "ol", "menu"))
 _TABLE = frozenset(("table",))
+_ROW_PARENTS = ("table", "thead", "tbody", "tfoot")
 ENDS = {
     "li": (("li",), _LISTS), "dt": (("dt", "dd"), frozenset(("dl",))), "dd": (("dt", "dd"), frozenset(("dl",))),
     "td": (_CELLS, _TABLE), "th": (_CELLS, _TABLE), "tr": (_ROWS, _TABLE),
     **dict.fromkeys(("thead", "tbody", "tfoot"), (("thead", "tbody", "tfoot", *_ROWS), _TABLE)), "body": (("head",), frozenset()),
 }
+IN_HEAD = frozenset("head base basefont bgsound link meta title noscript noframes style script template".split())
 DEEPEST = 200  # elements nested deeper join the one at this depth
 WIDEST = 60  # cells wider than this are not padded
 
@@ -65,9 +67,14 @@ def build_tree(html: str) -> Element:
                 del path[outermost:]
                 return close(tags, limits)
 
+    def add_text(text: str) -> None:
+        if path[-1].tag == "head" and _SPACES.sub("", text):
+            path.pop()
+        path[-1].children.append(unescape(text))
+
     while m := _MARKUP.search(html, at, last):
         if m.start() > at:
-            path[-1].children.append(unescape(html[at : m.start()]))
+            add_text(html[at : m.start()])
         at = m.end()
         if not m[2]:
             continue
@@ -81,6 +88,11 @@ def build_tree(html: str) -> Element:
             close(*ENDS[tag])
         elif tag in BLOCK:
             close(("p",), frozenset(("table", "td", "th", "li", "div", "blockquote", "button")))
+        if path[-1].tag == "head" and tag not in IN_HEAD:
+            path.pop()
+        if tag in _CELLS and path[-1].tag in _ROW_PARENTS and len(path) < DEEPEST:
+            path[-1].children.append(row := Element("tr"))
+            path.append(row)
         element = Element(tag, tag not in UNSEEN and not _HIDDEN.search(m[3]))
         path[-1].children.append(element)
         if tag in RAW:
@@ -88,7 +100,7 @@ def build_tree(html: str) -> Element:
             at = end.start() if end else len(html)
         if tag not in VOID and len(path) < DEEPEST:
             path.append(element)
-    path[-1].children.append(unescape(html[at:]))
+    add_text(html[at:])
     return root
 
 

@@ -208,6 +208,14 @@ def test_html_layout():
     assert html_text.visible_text(None) == "" and html_text.visible_text("<div>" * 5000 + "x") == "x"
 
 
+def test_html_tags_that_pages_leave_out():
+    text = html_text.visible_text
+    assert text("<table><td>a<td>b</table>") == "a  b"
+    assert text("<table><tbody><tr><td>a</tr><td>b<th>c<tr><td>d</table>") == "a\nb  c\nd"
+    assert text("<html><head><title>t</title><meta name=x>\n<p>One</p>two") == "One\n\ntwo"
+    assert text("<head><style>p {}</style> Just text") == "Just text" and text("<head>x") == "x"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string, source string")
     weights = personal_data.fit_on_documents(none)
