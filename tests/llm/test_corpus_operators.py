@@ -216,6 +216,12 @@ def test_html_tags_that_pages_leave_out():
     assert text("<head><style>p {}</style> Just text") == "Just text" and text("<head>x") == "x"
 
 
+def test_html_stray_quotes():
+    text = html_text.visible_text
+    assert text("""<p class="x"">Hello</p><p class="y">there</p>""") == "Hello\n\nthere"
+    assert text("""<p 'a>It's</p><a title = '>"' href=it's>one</a> <i b= "c>d"e>two</i> <b x=">three""") == "It's\n\none two three"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string, source string")
     weights = personal_data.fit_on_documents(none)
