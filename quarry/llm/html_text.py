@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head title script style template noscript iframe object svg math canvas audio video select datalist textarea".split())
+UNSEEN = frozenset("head title script style template noscript iframe object canvas audio video select datalist".split())
+# Parts of drawings and formulas that describe or define something and are not shown where they stand.
+UNDRAWN = {**dict.fromkeys("desc defs metadata symbol clippath mask marker pattern".split(), "svg"), **dict.fromkeys(("annotation", "annotation-xml"), "math")}
 RAW = frozenset("script style textarea title iframe noscript".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
+KEPT_SPACES = ("pre", "textarea")
 BLOCK = SPACED | frozenset(
     "html body address article aside caption center dd details dialog div dt fieldset figcaption footer form header hgroup hr legend li main menu nav "
-    "section summary tbody td tfoot th thead tr".split()
+    "section summary tbody td textarea tfoot th thead tr".split()
 )
 # What a start tag ends if it is open, and the elements beyond which it doesn't look.
 _CELLS, _ROWS, _LISTS = ("td", "th"), ("tr", "td", "th"), frozenset(("ul", "ol", "menu"))
@@ -38,9 +41,10 @@ DEEPEST = 200  # elements nested deeper join the one at this depth
 WIDEST = 60  # cells wider than this are not padded
 
 # A quote opens a value only right after an equals sign; elsewhere it is an ordinary character of the tag.
-_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]++)?+)?+"""
+_ATTRIBUTE = r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++)?+)?+"""
 _MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE})*+)>", re.S)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_ATTRIBUTES, _MAY_HIDE = re.compile(_ATTRIBUTE), re.compile("hidden|style", re.I)
+_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -51,6 +55,21 @@ class Element:
     children: list[Element | str] = field(default_factory=list)
 
 
+def _hides(attributes: str) -> bool:
+    """Whether a tag's attributes hide its element: the attribute ``hidden``, or a style that does."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for m in _ATTRIBUTES.finditer(attributes):
+        value = m[2] or ""
+        values.setdefault(m[1].lower(), value[1:-1] if len(value) > 1 and value[0] in "\"'" and value[-1] == value[0] else value)
+    style: dict[str, str] = {}
+    for declaration in _STYLE_COMMENT.sub("", unescape(values.get("style", ""))).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        style[name.strip()] = value.partition("!")[0].strip()
+    return "hidden" in values or style.get("display") == "none" or style.get("visibility") in ("hidden", "collapse")
+
+
 def build_tree(html: str) -> Element:
     """The element tree of a page. Unmatched end tags are ignored; open elements end with the page."""
     root = Element("html")
@@ -95,11 +114,16 @@ def build_tree(html: str) -> Element:
         if tag in _CELLS and path[-1].tag in _ROW_PARENTS and len(path) < DEEPEST:
             path[-1].children.append(row := Element("tr"))
             path.append(row)
-        element = Element(tag, tag not in UNSEEN and not _HIDDEN.search(m[3]))
+        undrawn = tag in UNDRAWN and any(open_element.tag == UNDRAWN[tag] for open_element in path)
+        element = Element(tag, tag not in UNSEEN and not undrawn and not _hides(m[3]))
         path[-1].children.append(element)
+        if m[3].endswith("/") and any(name in ("svg", "math") for name in (tag, *(open_element.tag for open_element in path))):
+            continue
         if tag in RAW:
             end = re.compile(rf"</{tag}[\s/>]", re.I).search(html, at)
-            at = end.start() if end else len(html)
+            start, at = at, end.start() if end else len(html)
+            if element.shown:
+                element.children.append(unescape(html[start:at]))
         if tag not in VOID and len(path) < DEEPEST:
             path.append(element)
     add_text(html[at:])
@@ -168,7 +192,7 @@ def render(element: Element, kept_spaces: bool = False) -> list[str]:
                 inline(part.children)
             else:
                 end_line()
-                inner = _lay_table(part) if part.tag == "table" else render(part, kept_spaces or part.tag == "pre")
+                inner = _lay_table(part) if part.tag == "table" else render(part, kept_spaces or part.tag in KEPT_SPACES)
                 if part.tag == "li":
                     number += 1
                     mark = f"{number}. " if element.tag == "ol" else "- "

@@ -222,6 +222,16 @@ def test_html_stray_quotes():
     assert text("""<p 'a>It's</p><a title = '>"' href=it's>one</a> <i b= "c>d"e>two</i> <b x=">three""") == "It's\n\none two three"
 
 
+def test_html_hides_only_what_is_hidden():
+    text = html_text.visible_text
+    shown = ['title="The hidden cost"', 'class="ml-4 hidden md:flex"', "onclick=\"x.style='display:none'\"", 'data-hidden=1', 'style="display:none; display:block"']
+    hidden = ["hidden", 'HIDDEN=""', 'style="color:red; DISPLAY : none !important"', "style=visibility:hidden"]
+    assert [text(f"<p {a}>x</p>") for a in shown + hidden] == ["x"] * len(shown) + [""] * len(hidden)
+    assert text("So <math><mi>a</mi><mo>=</mo><mn>1</mn><annotation>a=1</annotation></math> holds") == "So a=1 holds"
+    assert text("<svg><title>t</title><style/><defs><text>no</text></defs><path d=''/><text>Sales &amp; costs</text></svg> up") == "Sales & costs up"
+    assert text("<textarea>one <b>\n  two</textarea>three") == "one <b>\n  two\nthree"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string, source string")
     weights = personal_data.fit_on_documents(none)
