@@ -307,3 +307,21 @@ def similar_documents(
     smallest = stored(placed.where("size > 0").groupBy("component").agg(F.min("id").alias("component_id")), "smallest")
     named = placed.join(smallest, "component", "left")
     return named.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+
+
+def drop_similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each component of similar documents, in the columns of ``docs``.
+
+    The row with the smallest id stays; one without an id stays only if its component has no other.
+    Ids may be missing or repeated, so rows are told apart by a hash of id and text. Rows that agree
+    in both are one document.
+    """
+    folder = new_work_dir(docs.sparkSession, "similar-rows")
+    keyed = docs.withColumn("_row", F.xxhash64(id_col, text_col))
+    found = similar_documents(keyed, "_row", text_col).groupBy("_row").agg(F.min("component_id").alias("_component"), F.count("*").alias("rows"))
+    ids = keyed.select("_row", F.col(id_col).alias("id")).distinct()
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "_row", (F.col("rows") > 1).alias("repeated"))).alias("first")
+    found.join(ids, "_row").groupBy("_component").agg(first).select("first._row", "_component", F.col("first.repeated").alias("_repeated")).write.parquet(f"{folder}/kept")
+    kept = keyed.join(docs.sparkSession.read.parquet(f"{folder}/kept"), "_row")
+    # Only repeated rows are shuffled to leave one of them.
+    return kept.where("not _repeated").unionByName(kept.where("_repeated").dropDuplicates(["_component"])).select(*docs.columns)

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from quarry.llm import exact_dedup, html_text, mixing, ngram_join, packing, personal_data, secret_scan, toxicity, url_filter
 from quarry.llm.components import connected_components
 from quarry.llm.fingerprints import BINS, entropy_bins, fingerprint_texts, rarity_ranks
@@ -95,6 +96,15 @@ def test_similar_documents_match_brute_force(spark):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(s), parent[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_leave_one_row_whatever_their_ids(spark):
+    a, b, c, d, e = (prose(k, 60) for k in range(20, 25))
+    rows = [(None, a), (None, b), (None, b + " tail"), (None, c), (4, c + " tail"), (3, c), (3, c), (3, d), (9, d), (7, e), (7, e), (None, None), (8, "")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    found = sorted(((r.doc_id, r.text) for r in kept if r.text not in (b, b + " tail")), key=str)
+    assert found == sorted([(None, a), (3, c), (3, d), (7, e), (None, None), (8, "")], key=str)
+    assert len(kept) == len(found) + 1
+
+
 def test_copies_deal_their_ngrams_once():
     texts = [prose(k % 2, 60) for k in range(400)]
     batches = [pa.record_batch([pa.array(texts[at : at + 100])], names=["text"]) for at in range(0, 400, 100)]
