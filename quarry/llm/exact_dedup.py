@@ -88,6 +88,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without exact copies, in the columns of ``docs``."""
-    index = build_text_index(docs, id_col, text_col).select(F.col("keep_id").alias(id_col))
-    return docs.join(index, docs[id_col].eqNullSafe(index[id_col]), "left_semi")
+    """One row of each group of equal texts, the one with the smallest id, in the columns of ``docs``.
+
+    Ids may be missing or repeated: rows are matched by text and id, and of rows that agree in both one stays.
+    """
+    index = build_text_index(docs, id_col, text_col).select(
+        F.col("text_sha256").alias("_sha256"), F.col("keep_id").alias("_keep_id"), (F.col("group_size") > 1).alias("_copied")
+    )
+    rows = docs.withColumn("_own_sha256", F.sha2(single_spaced(F.col(text_col)), 256))
+    kept = rows.join(index, (F.col("_own_sha256") == F.col("_sha256")) & F.col(id_col).eqNullSafe(F.col("_keep_id")))
+    # A text without copies has one row; only the others are shuffled to leave one.
+    return kept.where("not _copied").unionByName(kept.where("_copied").dropDuplicates(["_sha256"])).select(*docs.columns)

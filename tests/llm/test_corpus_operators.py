@@ -51,6 +51,13 @@ def test_exact_duplicates_are_equal_after_spacing(docs):
     assert sorted(by_id(exact_dedup.drop_exact_duplicates(docs))) == sorted(min(ids) for ids in groups.values())
 
 
+def test_copies_leave_one_row_whatever_their_ids(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "a  b"), (2, "a b"), (None, "a b"), (1, "c"), (None, "d"), (None, "d"), (None, "e"), (5, "e"), (None, None), (None, "")]
+    kept = exact_dedup.drop_exact_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    found = [(r.doc_id, " ".join((r.text or "").split())) for r in kept]
+    assert sorted(found, key=str) == sorted([(1, "a b"), (1, "c"), (None, "d"), (5, "e"), (None, "")], key=str)
+
+
 def test_mix_meets_limits_and_shares(spark, docs):
     mixed = by_id(mixing.mix_sources(docs))
     for row in docs.collect():
