@@ -3,7 +3,9 @@
 Only stretches of words with a digit or an at sign can hold such data. The field cuts each stretch
 into segments and names their kinds together: every candidate segment is scored as a whole, by its
 digits, separators, check sum and surroundings, and dynamic programming over segments of bounded
-length finds the best cut. It learns from the spans that the fixed forms find in a sample of texts.
+length finds the best cut. It learns from the spans that the fixed forms find in a sample of texts, and
+from the same spans written more loosely. Numbers that look like such a loose form but have no label
+tell nothing, so the field doesn't learn from them.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ SPAN = "array<struct<kind:string,start:bigint,end:bigint>>"
 _ARROW_SPAN = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 _STRETCH = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+")
 _TOKEN = re.compile(r"[0-9]+|[^\W0-9_]+|.", re.S)
+# Numbers in groups, which may be a phone or card number in a loose form unless they are a date.
+_GROUPED = re.compile(r"(?<![\w.+-])\(?[0-9]{1,4}\)?(?:[ ./-]{1,2}\(?[0-9]{2,4}\)?){2,5}(?![\w])")
+_DATE = re.compile(r"(?:19|20)[0-9]{2}([-/. ])[0-9]{1,2}\1[0-9]{1,2}(?![0-9])|[0-9]{1,2}([-/. ])[0-9]{1,2}\2(?:19|20)[0-9]{2}(?![0-9])")
+_SEPARATORS = ("-", ".", " ", "/")
 
 Span = tuple[str, int, int]
 
@@ -75,6 +81,7 @@ def segment_features(part: str, before: str, after: str, tokens: int) -> list[fl
         quad, 13 <= count < 20 and passes_luhn(digits), bool(at and name and "." in host), bool(at and not name), part[0] == "+",
         any(c.isalpha() for c in part), " " in part, "(" in part, "-" in part, not part[-1].isalnum(),
         before.isalnum() or before in ("+", "@", "%", "_"), after.isalnum() or after == "@", before in (".", "-") or after == "-", tokens > 9,
+        bool(_DATE.match(part)), len(re.findall("[0-9]+", part)) >= 3, bool(re.search("[0-9]{5}", part)), ":" in part or "," in part,
     )
     return [float(flag) for flag in flags]
 
@@ -147,17 +154,50 @@ class Stretch:
         return np.exp(scores + (ahead[first] + behind[last] - ahead[size])[:, None])
 
 
+def loosened(text: str, spans: list[Span], variant: int) -> tuple[str, list[Span]]:
+    """A text with its phone and card numbers in a looser form, and where its spans are then.
+
+    Phone numbers lose the plus sign, in every other variant also the country code if it stands apart.
+    """
+    parts, moved, at, length = [], [], 0, 0
+    for kind, start, end in sorted(spans, key=lambda span: span[1]):
+        if start < at:
+            continue
+        part, groups = text[start:end], re.findall("[0-9]+", text[start:end])
+        if kind == PHONE and len(groups) > 2:
+            if variant % 2 and len("".join(groups[1:])) >= 8:
+                groups = groups[1:]
+            part = _SEPARATORS[variant // 2 % 4].join(groups)
+        elif kind == CARD and len(groups) > 1:
+            part = _SEPARATORS[1 + 2 * (variant % 2)].join(groups)
+        parts += [text[at:start], part]
+        length += start - at
+        moved.append((kind, length, length + len(part)))
+        length, at = length + len(part), end
+    return "".join([*parts, text[at:]]), moved
+
+
+def _unlabelled(text: str, spans: list[Span], start: int, end: int) -> bool:
+    """Whether a stretch holds a number that looks like a loose form and overlaps no span."""
+    return any(
+        8 <= len(re.sub("[^0-9]", "", m[0])) <= 19 and not _DATE.match(m[0]) and not any(s < m.end() and m.start() < e for _, s, e in spans)
+        for m in _GROUPED.finditer(text, start, end)
+    )
+
+
 def fit(texts: list[str], passes: int = 6) -> np.ndarray:
-    """Weights per feature and kind, by stochastic gradient steps on the likelihood of the fixed spans."""
+    """Weights per feature and kind, by stochastic gradient steps on the likelihood of the fixed spans and their loose forms."""
     width = len(segment_features("1", "", "", 1))
     weights, pace = np.zeros((width, len(KINDS))), np.full((width, len(KINDS)), 1e-6)
     weights[0] = -2.0
     examples = []
-    for text in texts:
-        gold = {(start, end): KINDS.index(kind) for kind, start, end in fixed_spans(text)}
+    labelled = [(text, fixed_spans(text)) for text in texts]
+    numbers = [(text, spans) for text, spans in labelled if any(kind in (PHONE, CARD) for kind, _, _ in spans)]
+    for text, spans in labelled + [loosened(*pair, variant) for variant, pair in enumerate(numbers)]:
+        gold = {(start, end): KINDS.index(kind) for kind, start, end in spans}
         for m in _STRETCH.finditer(text):
             stretch = Stretch(text, *m.span())
-            if stretch.segments and len(stretch.tokens) < 60:
+            if stretch.segments and len(stretch.tokens) < 60 and not _unlabelled(text, spans, *m.span()):
                 truth = np.zeros((len(stretch.segments), len(KINDS)))
                 for k, (i, j) in enumerate(stretch.segments):
                     kind = gold.get((stretch.tokens[i][0], stretch.tokens[j - 1][1]))

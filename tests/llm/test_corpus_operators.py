@@ -219,6 +219,18 @@ def test_personal_data_forms_stay_and_loose_ones_are_added():
     assert personal_data.find_in_text("10.0.0.256 and version 3.", weights)[0] == []
 
 
+def test_personal_data_in_loose_forms_is_found():
+    # Made-up numbers, only for this test.
+    texts = [f"on 2024-03-{10 + k % 20} call +1 (555) 010-{1000 + k} about order {70000000 + k} card 4111 1111 1111 1111 now" for k in range(80)]
+    texts += [f"since 12.11.20{10 + k % 10} reach us at 555-013-{2000 + k} for part {k}-{k + 3} of {k * 1000}" for k in range(160)]
+    weights = personal_data.fit(texts)
+    for number, kind in (("555-010-4321", "phone"), ("555.010.4321", "phone"), ("1 555 010 4321", "phone"), ("4111.1111.1111.1111", "card")):
+        text = f"please use {number} today"
+        assert personal_data.find_in_text(text, weights) == ([], [(kind, 11, 11 + len(number))])
+    for other in ("2024-03-12", "12.11.2019", "70000012", "12-15", "3.11.2"):
+        assert personal_data.find_in_text(f"please use {other} today", weights) == ([], [])
+
+
 def test_html_layout():
     page = "<title>t</title><p>One<p>Two <b>bold</b><br>x<ul><li>a<li>b</ul><table><tr><th>Name<th>Qty<tr><td>Fig<td>12</table><div hidden>no</div><script>'<p>'</script>&amp; end"
     assert html_text.visible_text(page) == "One\n\nTwo bold\nx\n\n- a\n- b\n\nName  Qty\nFig   12\n\n& end"
