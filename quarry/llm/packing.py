@@ -9,116 +9,21 @@ sequence lengths that need no padding.
 
 from __future__ import annotations
 
-import os
 from collections import defaultdict
 from collections.abc import Generator, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from quarry.llm.wordarrays import TextBlock, Words, text_blocks
+from quarry.llm.tokenids import word_tokenizer
 
 SEQUENCE_TOKENS = 4096
 POOL_TOKENS = 4_000_000
-CACHED_WORDS = 1_000_000
 TEXTS_AT_ONCE = 1_000
-BLOCK_BYTES = (1 << 20) - 1
 PIECES_AT_ONCE = 500
 
-_JOINED = 1_000
-_ALNUM = np.zeros(256, bool)
-_ALNUM[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
-_STOPS = np.zeros(256, bool)
-_STOPS[list(b".,")] = True
-
-
-class WordTokenizer:
-    """Token ids of whole texts, worked out once for each different word while the cache has room.
-
-    It suits tokenizers that drop white space, ignore case from A to Z and never join letters with
-    marks or words with each other. Full stops and commas after a plain letter or digit count as words of
-    their own, which saves most of the different words. Words are told apart by 64-bit hashes.
-    """
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known, self._place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word. Plain words go in as one line, which is split after tokens that end a word."""
-        found: dict[str, np.ndarray] = {}
-        plain = [w for w in words if w.isalpha()]
-        for at in range(0, len(plain), _JOINED):
-            line = plain[at : at + _JOINED]
-            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(line)], add_special_tokens=False)[0].ids, np.uint32)
-            ends = np.flatnonzero(self._ends_word[ids]) + 1
-            if len(ends) == len(line):
-                found.update(zip(line, np.split(ids, ends[:-1])))
-        rest = [w for w in words if w not in found]
-        found.update((w, np.array(e.ids, np.uint32)) for w, e in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
-        return [found[w] for w in words]
-
-    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        ids = self._encode_words(words)
-        places = np.arange(len(ids)) + len(self._bounds) - 1
-        self._bounds = np.concatenate((self._bounds, np.cumsum([len(x) for x in ids]) + self._bounds[-1]))
-        self._ids = np.concatenate((self._ids, *ids))
-        at = np.searchsorted(self._known, keys)
-        self._known, self._place = np.insert(self._known, at, keys), np.insert(self._place, at, places)
-
-    def _block(self, block: TextBlock, end_id: int) -> list[np.ndarray]:
-        data, words = block.data, Words(block)
-        stop = words.end - 1
-        marked = np.flatnonzero(_STOPS[data[stop]] & (stop > words.start) & _ALNUM[data[np.maximum(stop - 1, 0)]])
-        ends = words.end.copy()
-        ends[marked] -= 1
-        # A stop comes right after its word: it sorts behind it by where it starts.
-        start, end = np.concatenate((words.start, stop[marked])), np.concatenate((ends, words.end[marked]))
-        row, order = np.concatenate((words.row, words.row[marked])), np.argsort(np.concatenate((words.start, stop[marked])), kind="stable")
-        start, end, row = start[order], end[order], row[order]
-        keys, first, which = np.unique(words.hashes(start, end), return_index=True, return_inverse=True)
-        if len(self._known):
-            new = self._known[np.minimum(np.searchsorted(self._known, keys), len(self._known) - 1)] != keys
-        else:
-            new = np.ones(len(keys), bool)
-        if new.any():
-            raw = data.tobytes()
-            self._learn(keys[new], [raw[a:b].decode() for a, b in zip(start[first[new]], end[first[new]])])
-        place = self._place[np.searchsorted(self._known, keys)][which]
-        begins = self._bounds[place]
-        counts = self._bounds[place + 1] - begins
-        done = np.cumsum(counts)
-        ids = self._ids[np.arange(done[-1] if len(done) else 0) + np.repeat(begins - done + counts, counts)]
-        totals = np.bincount(row, counts, minlength=len(block)).astype(np.int64)
-        return [np.append(part, np.uint32(end_id)) for part in np.split(ids, np.cumsum(totals)[:-1])]
-
-    def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
-        """The ids of each text, with ``end_id`` after them."""
-        found = []
-        for block in text_blocks(texts, BLOCK_BYTES):
-            if len(self._known) > CACHED_WORDS:
-                self._forget()
-            found += self._block(block, end_id)
-        return found
-
-
-@lru_cache(maxsize=2)
-def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
-
 
 def best_fill(counts: dict[int, int], space: int) -> dict[int, int]:
     """How many of each length to take so that their sum comes closest to ``space`` from below.
@@ -216,7 +121,7 @@ def _pack_task(tokenizer_file: str, end_id: int, room: int):
         return int(number[-1]) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, number = _tokenizer(tokenizer_file), TaskContext.get().partitionId() << 32
+        tokenizer, number = word_tokenizer(tokenizer_file), TaskContext.get().partitionId() << 32
         docs, ids, held = [], [], 0
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):

@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, html_text, mixing, ngram_join, packing, personal_data, secret_scan, toxicity, url_filter
+from quarry.llm import (
+    exact_dedup,
+    html_text,
+    mixing,
+    ngram_join,
+    packing,
+    personal_data,
+    phrases,
+    secret_scan,
+    token_files,
+    toxicity,
+    url_filter,
+    whitening,
+)
+from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
 URL_RULES = (
@@ -113,3 +127,34 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity.fit_on_documents(docs, labels_to_learn(spark, data_dir)))
     score = F.col("toxicity")
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "toxic_spans")
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most above chance."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents").select("lang", "text"))
+
+
+def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the corpus, read back from the compact files just written."""
+    docs, folder = read_table(spark, data_dir, "documents").select("doc_id", "text"), new_work_dir(spark, "token-files")
+    token_files.write_token_files(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the first 16 principal components, one row for each of them.
+
+    A deviation that doesn't fit into 64 bits is null.
+    """
+    found = whitening.whiten(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    shares = F.array(*(F.lit(variance / found.total_variance) for variance in found.variances)).cast("array<double>")
+    rows = found.rows.select("vec_id", F.col("deviation").try_cast("bigint").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(found.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, "place").alias("explained"),
+        F.lit(found.identity_error).alias("identity_error"),
+    )

@@ -34,8 +34,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return v
 
 
-# A fixed random number for every byte, the same for a capital and its small letter from A to Z.
+# A fixed random number for every byte. In the first table a capital from A to Z has that of its small letter.
 _BYTE_CODES = mix(_LOWER.astype(np.uint64) + np.uint64(0x51_7C_C1_B7))
+_EXACT_CODES = mix(np.arange(256, dtype=np.uint64) + np.uint64(0x51_7C_C1_B7))
 
 
 @lru_cache(maxsize=1)
@@ -77,9 +78,12 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Te
 
 
 class Words:
-    """The words of a block: ``start`` and ``end`` in bytes, and ``row`` within the block."""
+    """The words of a block: ``start`` and ``end`` in bytes, and ``row`` within the block.
 
-    def __init__(self, block: TextBlock):
+    Hashes ignore the case of A to Z unless ``fold_case`` is false.
+    """
+
+    def __init__(self, block: TextBlock, fold_case: bool = True):
         data = block.data
         inside = np.zeros(len(data) + 2, bool)
         np.logical_not(_IS_SPACE[data], out=inside[1:-1])
@@ -88,19 +92,19 @@ class Words:
         self.start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
         self.end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
         self.row = np.searchsorted(block.offsets, self.start, "right") - 1
-        self._data = data
+        self._data, self._codes = data, _BYTE_CODES if fold_case else _EXACT_CODES
         self._sums: np.ndarray | None = None
 
     def __len__(self) -> int:
         return len(self.start)
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """64-bit hashes of the bytes from each start to its end, the letters A to Z in lower case."""
+        """64-bit hashes of the bytes from each start to its end."""
         size = len(self._data)  # no end is larger, so starts are below the next power of two
         up, down = _powers(1 << max(20, size.bit_length()))
         if self._sums is None:
             self._sums = np.zeros(size + 1, np.uint64)
-            np.cumsum(_BYTE_CODES[self._data] * up[:size], out=self._sums[1:])
+            np.cumsum(self._codes[self._data] * up[:size], out=self._sums[1:])
         return mix((self._sums[end] - self._sums[start]) * down[start] + (end - start).astype(np.uint64))
 
     def all_hashes(self) -> np.ndarray:
