@@ -139,25 +139,30 @@ def _records_task(max_words: int):
 def _runs_task(max_words: int, least: int):
     """Counts of all n-grams of sorted records, summed over runs of records with an equal beginning.
 
-    A run at the edge of a block may go on in the next one, so its part is always given out. Others are
-    complete and leave if they are too rare. The n-gram of no words counts all words of the language.
+    Records of all languages are sorted together, as their first bytes alone then settle most comparisons.
+    The first and last run of a language in a block may go on in the next one, so their part is always given
+    out. Others are complete and leave if they are too rare. The n-gram of no words counts all words of the language.
     """
 
     def runs(block: TextBlock, langs: pa.Array, times: np.ndarray) -> Iterator[pa.RecordBatch]:
-        words, count = Words(block, fold_case=False), len(block)
+        words = Words(block, fold_case=False)
         codes = langs.dictionary_encode().indices.to_numpy()
-        first = np.searchsorted(words.row, np.arange(count + 1))
+        by_lang, first = np.argsort(codes, kind="stable"), np.searchsorted(words.row, np.arange(len(block) + 1))
+        change = np.flatnonzero(np.diff(codes[by_lang]))
+        at_edge = np.zeros(len(block), bool)
+        at_edge[by_lang[np.concatenate(([0], change, change + 1, [-1]))]] = True
+        held = np.diff(first)[by_lang]
         for n in range(max_words + 1):
-            rows = np.flatnonzero(np.diff(first) >= n)
+            rows = by_lang[held >= n]
             if not len(rows):
                 break
             start = block.offsets[rows]
-            # Records have a space after every word, so all that begin with the same n words are neighbours.
+            # Records have a space after every word, so a language's records with the same n first words are neighbours.
             end = words.end[first[rows] + n - 1] + 1 if n else start
             same = (np.diff(codes[rows]) == 0) & (np.diff(words.hashes(start, end)) == 0)
             heads = np.flatnonzero(np.append(True, ~same))
             sums, last = np.add.reduceat(times[rows], heads), rows[np.append(heads[1:], len(rows)) - 1]
-            kept = (sums >= least) | (rows[heads] == 0) | (last == count - 1)
+            kept = (sums >= least) | at_edge[rows[heads]] | at_edge[last]
             at = heads[kept]
             phrases = _slices(block.data, start[at], np.maximum(end[at] - 1, start[at]))
             yield pa.RecordBatch.from_arrays(
@@ -185,7 +190,7 @@ def count_phrases(docs: DataFrame, least: int = 100, max_words: int = MAX_WORDS,
     chunks.groupBy("lang", "chunk", "last").count().write.parquet(folder)
     dictionary = docs.sparkSession.read.schema("lang string, chunk string, last boolean, count bigint").parquet(folder)
     records = dictionary.mapInArrow(_records_task(max_words), "lang string, gram string, times bigint")
-    ordered = records.repartitionByRange("lang", "gram").sortWithinPartitions("lang", "gram")
+    ordered = records.repartitionByRange("gram").sortWithinPartitions("gram")
     runs = ordered.mapInArrow(_runs_task(max_words, least), "lang string, phrase string, words int, count bigint")
     counts = runs.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
     return counts.where((F.col("count") >= least) | (F.col("words") == 0))
