@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.canonical import rule_array
-from quarry.operators import learn, names
+from quarry.operators import companies, learn, names
 from quarry.session import new_work_dir
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import ACCOUNT_TITLES, TITLE_RULES, read_table
@@ -201,3 +201,9 @@ FROM s JOIN (SELECT DISTINCT priority, keyword, canonical FROM title_rules WHERE
   USING (priority)
 WHERE s.wins = 0
 """
+
+
+def account_duplicate_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account record with the group of its company, found from the titles alone."""
+    titles = _titles(spark, data_dir).select("record_id", "account_title")
+    return companies.group_companies(titles)
