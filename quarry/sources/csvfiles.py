@@ -21,10 +21,15 @@ from quarry.session import new_work_dir
 _SPLIT = ["file_name", "arrived_at", "split_start"]
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of every file under ``path`` (folders are searched recursively)."""
+def read_csv_lines(spark: SparkSession, path: str, line_separator: str | None = None) -> DataFrame:
+    """Raw lines of every file under ``path`` (folders are searched recursively).
+
+    Without ``line_separator``, lines end at any of the usual line breaks.
+    """
     folder = new_work_dir(spark, "csv-lines")
-    spark.read.option("recursiveFileLookup", "true").text(path).select(
+    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = reader.option("lineSep", line_separator) if line_separator else reader
+    reader.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
         F.col("_metadata.file_block_start").alias("split_start"),

@@ -14,6 +14,7 @@ CITIES = "travel_cities"
 ACCOUNT_TITLES = "account_titles"
 TITLE_RULES = "title_rules"
 TAXI_CSV_LINES = "taxi_csv_lines"
+CLIENT_CSV_LINES = "client_csv_lines"
 
 
 def table_path(data_dir: str, name: str) -> str:
