@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.canonical import rule_array
-from quarry.operators import companies, learn, names
+from quarry.operators import companies, learn, manyrules, names
 from quarry.session import new_work_dir
 from quarry.sources.sinks import write_table
 from quarry.sources.tables import ACCOUNT_TITLES, TITLE_RULES, read_table
@@ -207,3 +207,22 @@ def account_duplicate_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account record with the group of its company, found from the titles alone."""
     titles = _titles(spark, data_dir).select("record_id", "account_title")
     return companies.group_companies(titles)
+
+
+def title_canonicalize_from_verified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unverified account records, canonicalised by rules made from all steward-verified titles."""
+    titles = _titles(spark, data_dir)
+    unverified = titles.where("verified_canonical is null").select("record_id", "account_title")
+    return manyrules.canonicalize_by_many(unverified, manyrules.rules_from_labels(titles), ["size"])
+
+
+TITLE_CANONICALIZE_FROM_VERIFIED_SQL = """
+WITH t AS (SELECT *, upper(replace(account_title, 'ß', 'SS')) AS ut FROM account_titles),
+v AS (SELECT trim(ut, ' ') AS kw, verified_canonical AS canonical, count(DISTINCT record_id) AS votes
+      FROM t WHERE ut IS NOT NULL AND verified_canonical IS NOT NULL AND trim(ut, ' ') <> '' GROUP BY 1, 2),
+r AS (SELECT kw, first(canonical ORDER BY votes DESC, canonical) AS canonical FROM v GROUP BY 1),
+m AS (SELECT ut, first(canonical ORDER BY length(kw) DESC, kw) AS canonical
+      FROM (SELECT DISTINCT ut FROM t WHERE verified_canonical IS NULL) JOIN r ON contains(ut, kw) GROUP BY 1)
+SELECT record_id, account_title, coalesce(canonical, account_title) AS canonical_title
+FROM t LEFT JOIN m USING (ut) WHERE verified_canonical IS NULL
+"""
