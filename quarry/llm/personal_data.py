@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from quarry.llm.texts import unit_hash
 
 EMAIL, IP, CARD, PHONE = KINDS = ("email", "ip", "card", "phone")
+# The last number of an address takes all digits, so the next address can't begin right behind a digit.
 FORMS = {
-    EMAIL: re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    IP: re.compile(r"[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+"),
+    IP: re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
     CARD: re.compile(r"[0-9](?:[ -]?[0-9])+"),
     PHONE: re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
+_MAILBOX = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
+_HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 # About this many texts with digits or at signs are learned from.
 TRAINING_TEXTS = 1_500
 LONGEST = 14  # tokens in a segment
@@ -49,19 +51,31 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(map(int, digits[-2::-2].translate(twice)))) % 10 == 0
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost addresses that don't overlap: found by their at signs, so that long words are read once."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > end and text[start - 1] in _MAILBOX:
+            start -= 1
+        host = _HOST.match(text, at + 1) if start < at else None
+        if host:
+            yield start, host.end()
+            end = host.end()
+        at = text.find("@", max(at + 1, end))
+
+
 def _holds(kind: str, found: str) -> bool:
-    if kind == EMAIL:
-        return True
     if kind == IP:
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        return all(len(number) <= 3 and int(number or 0) <= 255 for number in (part.lstrip("0") for part in found.split(".")))
     digits = re.sub("[^0-9]", "", found)
     return 8 <= len(digits) <= 15 if kind == PHONE else 16 <= len(digits) <= 19 and passes_luhn(digits)
 
 
 def fixed_spans(text: str) -> list[Span]:
     """Leftmost matches of each form that pass its test, by kind and then by start."""
-    needs = {EMAIL: "@", PHONE: "+", IP: "."}
-    return [
+    needs = {PHONE: "+", IP: "."}
+    return [(EMAIL, *span) for span in _emails(text)] + [
         (kind, m.start(), m.end())
         for kind, form in FORMS.items()
         if needs.get(kind, "") in text
@@ -95,13 +109,20 @@ class Stretch:
         for i, (begin, _) in enumerate(tokens):
             if text[begin].isspace() or text[begin] in ".,;:-)":
                 continue
-            for j in range(i, min(i + LONGEST, len(tokens))):
+            beyond = min(i + LONGEST, len(tokens))
+            mail = "@" in text[begin : tokens[beyond - 1][1]]
+            for j in range(i, beyond):
                 stop = tokens[j][1]
                 part = text[begin:stop]
+                # Of all kinds only those with an at sign have letters.
+                if "@" not in part and any(map(str.isalpha, part)):
+                    if mail:
+                        continue
+                    break
                 if text[stop - 1].isalnum() and re.search("[0-9@]", part):
                     self.segments.append((i, j + 1))
                     features.append(segment_features(part, text[begin - 1 : begin], text[stop : stop + 1], j + 1 - i))
-        self.features = np.array(features).reshape(len(features), -1)
+        self.features = np.array(features)
 
     def best(self, weights: np.ndarray) -> list[Span]:
         """The best cut; tokens outside entities score 0."""

@@ -46,9 +46,10 @@ class CharacterClass:
 WINDOW = 20
 CLASSES = (CharacterClass(r"^[0-9A-Fa-f]+$", 3.0), CharacterClass(r"^[A-Z0-9]+$", 3.6), CharacterClass(r".", 3.9))
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
-# Harmless strings: words and numbers joined by marks, and UUIDs.
+# Harmless strings: words and numbers joined by marks, and UUIDs. Possessive repeats never step back, so a long
+# string can't exhaust the stack.
 ALLOWED = (
-    r"^[+/_=-]*([A-Za-z]+|[0-9]+)([+/_=-]+([A-Za-z]+|[0-9]+))*[+/_=-]*$",
+    r"^[+/_=-]*+(?:[A-Za-z]++|[0-9]++)(?:[+/_=-]++(?:[A-Za-z]++|[0-9]++))*+[+/_=-]*+$",
     r"^[0-9A-Fa-f]{8}-([0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}$",
 )
 
@@ -81,30 +82,41 @@ def form_spans(text: Column, form: SecretForm) -> Column:
 
 
 def highest_entropy(value: Column, window: int = WINDOW) -> Column:
-    """Most bits per character of any ``window`` characters of a string at least that long.
+    """Most bits per character of any ``window`` characters of an ASCII string at least that long.
 
     With n characters in a window and c_k of character k, the entropy is log2 n - sum(c_k log2 c_k) / n.
-    Only the terms of the entering and the leaving character change from one window to the next.
+    Only the counts of the entering and the leaving character change from one window to the next. They are
+    kept as one string with a place for each character, where ``0`` stands for none, ``1`` for one and so on
+    through the ASCII table; a window has at most 79 characters.
     """
-    chars = F.split(value, "")
-    weigh = F.array(*[F.lit(0.0 if c < 2 else c * math.log2(c)) for c in range(window + 1)])
-
-    def count(part: Column, char: Column) -> Column:
-        return F.size(F.filter(part, lambda c: c == char))
-
-    def change(char: Column, others: Column) -> Column:
-        held = count(others, char)
-        return F.element_at(weigh, held + 2) - F.element_at(weigh, held + 1)
-
-    def slide(state: Column, last: Column) -> Column:
-        entering, leaving = F.element_at(chars, last), F.element_at(chars, F.greatest(last - window, F.lit(1)))
-        before = F.slice(chars, F.greatest(last - window + 1, F.lit(1)), F.least(last, F.lit(window)) - 1)
-        total = state["total"] + change(entering, before) - F.when(last > window, change(leaving, before)).otherwise(0.0)
-        least = F.when(last >= window, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(total.alias("total"), least.alias("least"))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(1e9).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, slide, lambda state: math.log2(window) - state["least"] / window)
+    weigh = F.array(*[F.lit(0.0 if c < 2 else c * math.log2(c)) for c in range(window + 2)])
+
+    def slide(state: Column, moved: Column) -> Column:
+        def changed(counts: Column, total: Column, char: Column, by: int) -> Column:
+            """The state after ``char`` entered (1) or left (-1) the window."""
+            place = F.ascii(char) + 1
+            held = F.ascii(F.substr(counts, place, F.lit(1))) - ord("0")
+            after = F.overlay(counts, F.char(held + by + ord("0")), place, F.lit(1))
+            return F.struct(after.alias("counts"), (total + F.element_at(weigh, held + by + 1) - F.element_at(weigh, held + 1)).alias("total"))
+
+        left = F.when(moved["leaving"] == "", state["now"]).otherwise(changed(state["now"]["counts"], state["now"]["total"], moved["leaving"], -1))
+        now = F.transform(F.array(left), lambda s: changed(s["counts"], s["total"], moved["entering"], 1))
+
+        def seen(now: Column) -> Column:
+            least = F.when(moved["whole"], F.least(state["least"], now["total"])).otherwise(state["least"])
+            return F.struct(now.alias("now"), least.alias("least"))
+
+        return F.transform(now, seen)[0]
+
+    def scan(chars: Column) -> Column:
+        leaving = F.concat(F.array_repeat(F.lit(""), window), chars)
+        moves = F.zip_with(chars, F.slice(leaving, F.lit(1), F.size(chars)), lambda e, gone: F.struct(e.alias("entering"), gone.alias("leaving")))
+        steps = F.transform(moves, lambda m, at: F.struct(m["entering"].alias("entering"), m["leaving"].alias("leaving"), (at >= window - 1).alias("whole")))
+        start = F.struct(F.struct(F.lit("0" * 128).alias("counts"), F.lit(0.0).alias("total")).alias("now"), F.lit(1e9).alias("least"))
+        return F.aggregate(steps, start, slide, lambda state: math.log2(window) - state["least"] / window)
+
+    # The argument of a lambda is worked out once, so the string is split once and not for each character.
+    return F.transform(F.array(F.slice(F.split(value, ""), F.lit(1), F.length(value))), scan)[0]
 
 
 def looks_random(value: Column, allowed: Sequence[str] = ALLOWED, window: int = WINDOW) -> Column:

@@ -6,8 +6,12 @@ All texts, credentials, addresses and numbers here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
+import random
 import re
+import time
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +19,9 @@ import pytest
 
 import corpus_pipeline
 from quarry.llm import exact_dedup, html_text, mixing, ngram_join, packing, personal_data, secret_scan, toxicity, url_filter
-from quarry.operators.components import connected_components
 from quarry.llm.fingerprints import BINS, entropy_bins, fingerprint_texts, rarity_ranks
 from quarry.llm.wordarrays import text_blocks
+from quarry.operators.components import connected_components
 
 WORDS = "ash birch cedar elm fir hazel larch maple oak pine rowan spruce willow yew alder beech".split()
 
@@ -271,3 +275,55 @@ def test_empty_tables(spark):
         toxicity.score_toxicity(none, field), personal_data.find_personal_data(none, weights), url_filter.judge_urls(none.withColumnRenamed("text", "url"), []), html_text.extract_text(none, "text"),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_pages_may_nest_to_any_depth():
+    hidden = "<p>a</p><div hidden>" + "<div>" * 250 + "hidden" + "</div>" * 250 + "</div><p>b"
+    assert html_text.visible_text(hidden) == "a\n\nb"
+    assert html_text.visible_text("<div>" * 50_000 + "x" + "<i>" * 50_000 + "y") == "xy"
+
+
+def test_columns_line_up_with_wide_and_spanning_cells():
+    wide = "w" * 5000
+    page = f"<table><tr><td>a<td>{wide}<td>c<tr><td colspan=2>ab<td>c2<tr><td rowspan='2'>r<td>1<td>2<tr><td>3<td>4<tr><td>5<td colspan=0>6</table>"
+    lines = html_text.visible_text(page).split("\n")
+    assert lines[0] == f"a  {wide}  c" and [line.split() for line in lines[1:]] == [["ab", "c2"], ["r", "1", "2"], ["3", "4"], ["5", "6"]]
+    assert len({lines[k].index(text) for k, text in enumerate(("c", "c2", "2", "4"))}) == 1 and lines[3].index("3") == lines[2].index("1") == 3
+    assert html_text.visible_text("<dialog>closed</dialog><dialog open>shown</dialog>") == "shown"
+
+
+def test_fixed_forms_equal_plain_patterns():
+    """Personal data made up from parts, against the patterns as they are stated."""
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def counts(kind, found):
+        digits = re.sub("[^0-9]", "", found)
+        if kind == "ip":
+            return all(int(part) <= 255 for part in found.split("."))
+        return kind == "email" or (8 <= len(digits) <= 15 if kind == "phone" else 16 <= len(digits) <= 19 and personal_data.passes_luhn(digits))
+
+    r = random.Random(2)
+    for _ in range(20_000):
+        text = "".join(r.choices(["a", ".", "@", "1", "25", "0", "-", " ", "+", "é", "4111111111111111", "%"], k=r.randint(0, 16)))
+        assert personal_data.fixed_spans(text) == [(kind, m.start(), m.end()) for kind in plain for m in re.finditer(plain[kind], text) if counts(kind, m[0])]
+    start = time.perf_counter()
+    assert personal_data.fixed_spans("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
+    assert personal_data.fixed_spans("a" * 1_000_000 + "@" + "b" * 1_000_000) == []
+    assert time.perf_counter() - start < 20
+
+
+def test_window_entropy_equals_direct_counts(spark):
+    r = random.Random(3)
+    strings = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz0123456789+/"[: r.choice([2, 5, 38])], k=r.randint(20, 60))) for _ in range(200)]
+
+    def entropy(text):
+        return max(math.log2(20) - sum(c * math.log2(c) for c in Counter(text[i : i + 20]).values()) / 20 for i in range(len(text) - 19))
+
+    rows = spark.createDataFrame([(s,) for s in strings], "value string")
+    for row in rows.select("value", secret_scan.highest_entropy(rows["value"]).alias("bits")).collect():
+        assert row.bits == pytest.approx(entropy(row.value))
+    long = spark.createDataFrame([(1, "".join(r.choices("abcdefghijklmnopqrstuvwxyzABCDEFXYZ0123456789", k=100_000))), (2, "a-1" * 100_000)], "doc_id int, text string")
+    assert [len(row.random_spans) for row in secret_scan.find_secrets(long).orderBy("doc_id").collect()] == [1, 0]
