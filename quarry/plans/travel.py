@@ -9,10 +9,18 @@ compares.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.functions.validity import valid_cities, valid_customers, valid_visits
 from quarry.operators import approx, covisit, travel
+from quarry.operators.joins import filter_join
+from quarry.operators.periods import store_summaries, visitors_of_periods
+from quarry.operators.reach import reach_plan
+from quarry.operators.routes import frequent_routes
+from quarry.session import new_work_dir
 from quarry.sources.tables import TravelTables
 
 
@@ -430,3 +438,28 @@ g AS (SELECT customer_id, date_visited - lag(date_visited) OVER (PARTITION BY cu
 SELECT customer_id, CAST(max(gap) AS INTEGER) AS longest_gap_days, count(*) AS gaps
 FROM g WHERE gap IS NOT NULL GROUP BY customer_id
 """
+
+
+def _visits_to_known_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = TravelTables(spark, data_dir)
+    return filter_join(valid_visits(t.visits), t.cities.select(F.col("city_id").alias("city_id_visited")), ["city_id_visited"])
+
+
+def city_reach_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities for service desks, each next one reaching the most customers not reached yet."""
+    visits = _visits_to_known_cities(spark, data_dir)
+    return reach_plan(visits.select("customer_id", F.col("city_id_visited").alias("city_id")))
+
+
+def frequent_city_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes of two cities or more that at least 2% of the travelling customers follow."""
+    return frequent_routes(_visits_to_known_cities(spark, data_dir))
+
+
+REPORT_PERIODS = ((date(2017, 12, 30), date(2022, 1, 2)), (date(2019, 2, 10), date(2019, 5, 23)), (date(2023, 7, 1), date(2023, 7, 1)))
+
+
+def city_visitors_by_period_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated visitors of each city in three periods, from stored summaries of days and months."""
+    summaries = store_summaries(valid_visits(TravelTables(spark, data_dir).visits), new_work_dir(spark, "visitor-summaries"))
+    return visitors_of_periods(summaries, REPORT_PERIODS)
