@@ -5,7 +5,9 @@
    distinct chunks, with how often each occurs, form the dictionary.
 2. n-grams are counted inside the distinct chunks only, weighted by the chunk's count. Neighbouring chunks
    overlap by one window; an n-gram that begins in the overlap is counted in the later chunk.
-3. Each word of the dictionary gives one record: the longest n-gram that begins there. In sorted order all
+3. An n-gram is no more frequent than its rarest word. Words are counted first, in a table of fixed size by their
+   hash. A word whose place in it stays below the least count is rare, and no n-gram goes beyond it.
+4. Each other word of the dictionary gives one record: the longest n-gram that begins there. In sorted order all
    shorter n-grams are runs of equal beginnings, so their counts are sums over runs.
 
 Words are compared in lower case from A to Z. They don't form phrases across ``. , ; : ! ?`` or line ends.
@@ -27,6 +29,9 @@ MAX_WORDS = 5
 # One window in so many is a trigger, which is the mean length of a chunk in words.
 TRIGGER_PERIOD = 64
 RECORDS_AT_ONCE = 500_000
+# Places in the table of word counts. Tasks get one bit for each, 4 MB in all.
+PLACES = 1 << 25
+BITMAP_BITS = 32_768  # what Spark's bitmap functions hold in one value
 NO_LANGUAGE = "und"
 
 _CLEAN = np.arange(256, dtype=np.uint8)
@@ -97,20 +102,49 @@ def _parse_task(overlap: int, period: int):
     return run
 
 
-def _records_task(max_words: int):
-    """The longest n-gram at every word that a chunk owns, each word followed by a space."""
+def _owned(block: TextBlock, words: Words, lasts: np.ndarray, overlap: int) -> np.ndarray:
+    """Whether a chunk owns each of its words: all but the overlap with the next chunk."""
+    row_end = np.searchsorted(words.row, np.arange(len(block)), "right")
+    return np.arange(len(words)) < row_end[words.row] - np.where(lasts[words.row + block.first_row], 0, overlap)
+
+
+def _places(words: Words) -> np.ndarray:
+    return (words.all_hashes() % np.uint64(PLACES)).astype(np.int64)
+
+
+def _words_task(overlap: int):
+    """How often words fall on each place of the table, by language."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lasts, times, langs = batch.column(2).to_numpy(zero_copy_only=False), batch.column(3).to_numpy(), batch.column(0).dictionary_encode()
+            for block in text_blocks(batch.column(1)):
+                words = Words(block, fold_case=False)
+                owned = _owned(block, words, lasts, overlap)
+                source = words.row[owned] + block.first_row
+                keys, which = np.unique(langs.indices.to_numpy()[source].astype(np.int64) * PLACES + _places(words)[owned], return_inverse=True)
+                counts = np.zeros(len(keys), np.int64)
+                np.add.at(counts, which, times[source])
+                yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(keys // PLACES)), pa.array(keys % PLACES), pa.array(counts)], ["lang", "place", "times"])
+
+    return run
+
+
+def _records_task(max_words: int, frequent: np.ndarray):
+    """The longest n-gram of frequent words at every such word that a chunk owns, each word followed by a space."""
 
     def records(batch: pa.RecordBatch) -> Iterator[pa.Table]:
         lasts, times = batch.column(2).to_numpy(zero_copy_only=False), batch.column(3).to_numpy()
         for block in text_blocks(batch.column(1)):
             words = Words(block, fold_case=False)
-            count = len(words)
-            opens = (block.data[words.start - 1] == _BREAK) | (np.diff(words.row, prepend=-1) > 0)
+            count, place = len(words), _places(words)
+            rare = (frequent[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 0
+            opens = (block.data[words.start - 1] == _BREAK) | (np.diff(words.row, prepend=-1) > 0) | rare
+            opens[1:] |= rare[:-1]
             piece = np.append(np.flatnonzero(opens), count)
             piece_end = np.repeat(piece[1:], np.diff(piece))
-            row_end = np.searchsorted(words.row, np.arange(len(block)), "right")
             source = words.row + block.first_row
-            owned = np.flatnonzero(np.arange(count) < row_end[words.row] - np.where(lasts[source], 0, max_words - 1))
+            owned = np.flatnonzero(_owned(block, words, lasts, max_words - 1) & ~rare)
             until = np.minimum(owned + max_words, piece_end[owned]) - 1
             grams = _slices(block.data, words.start[owned], words.end[until], _SPACE)
             columns = [batch.column(0).take(pa.array(source[owned])), grams, pa.array(times[source[owned]])]
@@ -141,7 +175,7 @@ def _runs_task(max_words: int, least: int):
 
     Records of all languages are sorted together, as their first bytes alone then settle most comparisons.
     The first and last run of a language in a block may go on in the next one, so their part is always given
-    out. Others are complete and leave if they are too rare. The n-gram of no words counts all words of the language.
+    out. Others are complete and leave if they are too rare.
     """
 
     def runs(block: TextBlock, langs: pa.Array, times: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -152,19 +186,19 @@ def _runs_task(max_words: int, least: int):
         at_edge = np.zeros(len(block), bool)
         at_edge[by_lang[np.concatenate(([0], change, change + 1, [-1]))]] = True
         held = np.diff(first)[by_lang]
-        for n in range(max_words + 1):
+        for n in range(1, max_words + 1):
             rows = by_lang[held >= n]
             if not len(rows):
                 break
             start = block.offsets[rows]
             # Records have a space after every word, so a language's records with the same n first words are neighbours.
-            end = words.end[first[rows] + n - 1] + 1 if n else start
+            end = words.end[first[rows] + n - 1] + 1
             same = (np.diff(codes[rows]) == 0) & (np.diff(words.hashes(start, end)) == 0)
             heads = np.flatnonzero(np.append(True, ~same))
             sums, last = np.add.reduceat(times[rows], heads), rows[np.append(heads[1:], len(rows)) - 1]
             kept = (sums >= least) | at_edge[rows[heads]] | at_edge[last]
             at = heads[kept]
-            phrases = _slices(block.data, start[at], np.maximum(end[at] - 1, start[at]))
+            phrases = _slices(block.data, start[at], end[at] - 1)
             yield pa.RecordBatch.from_arrays(
                 [langs.take(pa.array(rows[at])), phrases.cast(pa.string()), pa.array(np.full(len(at), n, np.int32)), pa.array(sums[kept])], ["lang", "phrase", "words", "count"]
             )
@@ -184,16 +218,27 @@ def count_phrases(docs: DataFrame, least: int = 100, max_words: int = MAX_WORDS,
     Returns lang, phrase (its words joined by spaces), words and count. The row with no words counts all
     words of its language, however few. Null languages count as ``und``, null texts as empty.
     """
-    folder = new_work_dir(docs.sparkSession, "phrases")
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "phrases")
     rows = docs.select(F.coalesce(docs[lang_col], F.lit(NO_LANGUAGE)).alias("lang"), docs[text_col].alias("text"))
     chunks = rows.mapInArrow(_parse_task(max_words - 1, period), "lang string, chunk string, last boolean")
-    chunks.groupBy("lang", "chunk", "last").count().write.parquet(folder)
-    dictionary = docs.sparkSession.read.schema("lang string, chunk string, last boolean, count bigint").parquet(folder)
-    records = dictionary.mapInArrow(_records_task(max_words), "lang string, gram string, times bigint")
+    chunks.groupBy("lang", "chunk", "last").count().write.parquet(f"{folder}/dictionary")
+    dictionary = spark.read.schema("lang string, chunk string, last boolean, count bigint").parquet(f"{folder}/dictionary")
+    held = dictionary.mapInArrow(_words_task(max_words - 1), "lang string, place bigint, times bigint")
+    held.groupBy("lang", "place").agg(F.sum("times").alias("times")).write.parquet(f"{folder}/words")
+    held = spark.read.schema("lang string, place bigint, times bigint").parquet(f"{folder}/words")
+
+    most = held.groupBy("place").agg(F.max("times").alias("times")).where(F.col("times") >= least)
+    bits = most.groupBy(F.floor(F.col("place") / BITMAP_BITS).alias("part")).agg(F.bitmap_construct_agg(F.col("place") % BITMAP_BITS).alias("bits"))
+    frequent = np.zeros((PLACES // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for row in bits.toLocalIterator():
+        frequent[row.part] = np.frombuffer(row.bits, np.uint8)
+
+    records = dictionary.mapInArrow(_records_task(max_words, frequent.ravel()), "lang string, gram string, times bigint")
     ordered = records.repartitionByRange("gram").sortWithinPartitions("gram")
     runs = ordered.mapInArrow(_runs_task(max_words, least), "lang string, phrase string, words int, count bigint")
-    counts = runs.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
-    return counts.where((F.col("count") >= least) | (F.col("words") == 0))
+    counts = runs.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    sizes = held.groupBy("lang").agg(F.sum("times").alias("count")).select("lang", F.lit("").alias("phrase"), F.lit(0).alias("words"), "count")
+    return counts.unionByName(sizes)
 
 
 def _parts(phrase: Column, least: int) -> Column:
