@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from quarry.functions.canonical import canonicalize, rule_array
 from quarry.functions.csvfields import FieldSpec
 from quarry.operators import csvrecords
+from quarry.operators.dependencies import column_dependencies
 from quarry.operators.keyedfiles import KeyedFiles, append_deliveries
 from quarry.plans.titles import DEFAULT_RULE_SET
 from quarry.session import new_work_dir
@@ -66,3 +67,9 @@ def client_account_keyed_append(spark: SparkSession, data_dir: str) -> DataFrame
     append_exports(lines.where(F.to_date("arrived_at") < last_day), table)
     append_exports(lines, table)
     return table.read()
+
+
+def client_account_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and column dependencies of the accepted account records, to declare their table by."""
+    records = csvrecords.accepted_records(read_table(spark, data_dir, CLIENT_CSV_LINES), ACCOUNT_FIELDS)
+    return column_dependencies(records.select(*(f.name for f in ACCOUNT_FIELDS)))
