@@ -253,6 +253,27 @@ def _possible(threshold: tuple[int, int]) -> Column:
     return most * (part + whole) >= part * (F.col("x.size") + F.col("y.size"))
 
 
+def _size_band(size: Column) -> Column:
+    return F.floor(2 * F.log2(size))
+
+
+def _open_pairs(lists: DataFrame, threshold: tuple[int, int]) -> DataFrame:
+    """Pairs of sets of different components that meet on an n-gram and could be similar.
+
+    The n-grams that the smaller set has left bound the size of a larger partner. If the bound is below
+    its own size, it has no such partner, and otherwise it only meets sets in the bands of sizes up to it.
+    Pages of one template that share too little to be similar therefore never meet, however many there are.
+    """
+    part, whole = threshold
+    most = F.floor((F.col("shared") - F.col("place")) * (part + whole) / part) - F.col("size")
+    smaller = lists.withColumn("most", most).where("most >= size")
+    smaller = smaller.withColumn("band", F.explode(F.sequence(_size_band(F.col("size")), _size_band(F.col("most")))))
+    x, y = lists.withColumn("band", _size_band(F.col("size"))).alias("x"), smaller.alias("y")
+    apart = (F.col("x.component") != F.col("y.component")) & F.col("x.size").between(F.col("y.size"), F.col("y.most"))
+    met = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.band") == F.col("y.band")) & apart & _possible(threshold))
+    return met.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+
+
 def similar_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ngram: int = NGRAM, threshold: tuple[int, int] = THRESHOLD, orders: int = 3
 ) -> DataFrame:
@@ -296,9 +317,7 @@ def similar_documents(
     placed = listed.join(known.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram")
     open_lists = stored(placed.join(mixed, "gram", "left_semi"), "open")
-    x, y = open_lists.alias("x"), open_lists.alias("y")
-    apart = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component")) & _possible(threshold)
-    pairs = x.join(y, apart).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+    pairs = _open_pairs(open_lists, threshold)
     links = links.unionByName(stored(_compare(pairs, sets, threshold, orders), "last-links"))
 
     groups = connected_components(links)

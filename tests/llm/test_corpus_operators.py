@@ -6,6 +6,7 @@ All texts, credentials, addresses and numbers here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -107,6 +108,26 @@ def test_similar_documents_match_brute_force(spark):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(s), parent[i]) for i, s in enumerate(sets)}
 
 
+def test_pages_of_one_template_match_brute_force(spark):
+    rng, texts = random.Random(5), []
+    for template in range(3):
+        shared = [f"t{template}w{k}" for k in range(90)]
+        # From 60 to 95% of a page is its template, so that some pairs of pages are just similar enough and others just not.
+        for page in range(40):
+            own = [f"p{template}x{page}y{k}" for k in range(rng.randint(5, 60))]
+            texts.append(" ".join(shared + own if page % 2 else own + shared))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    parent = list(range(len(texts)))
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+            low, high = sorted((parent[i], parent[j]))
+            parent = [low if p == high else p for p in parent]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = by_id(ngram_join.similar_documents(docs))
+    assert 3 < len(set(parent)) < len(texts)
+    assert {i: r.component_id for i, r in found.items()} == dict(enumerate(parent))
+
+
 def test_near_copies_leave_one_row_whatever_their_ids(spark):
     a, b, c, d, e = (prose(k, 60) for k in range(20, 25))
     rows = [(None, a), (None, b), (None, b + " tail"), (None, c), (4, c + " tail"), (3, c), (3, c), (3, d), (9, d), (7, e), (7, e), (None, None), (8, "")]
