@@ -129,14 +129,16 @@ def _coverage(visits: DataFrame, customers: DataFrame, cities: DataFrame) -> tup
     and a one-row scalar with the number of distinct customer ids.
 
     Relational division without a product: a city is covered by everybody exactly when its
-    count of distinct visiting customers equals the number of customers.
+    count of distinct visiting customers equals the number of customers. Visits are made distinct
+    before they meet the customers, so that a hot customer brings one row per city to that join.
+    (Spark would move a semi-join below the distinct, so this is an inner join of different ids.)
     """
     entity_ids = customers.select("customer_id").distinct()
     n_entities = entity_ids.agg(_rows()).scalar()
     covered = (
         visits.select("customer_id", F.col("city_id_visited").alias("city_id"))
         .distinct()
-        .join(entity_ids, "customer_id", "left_semi")
+        .join(entity_ids, "customer_id")
         .groupBy("city_id")
         .agg(_rows().alias("covered"))
     )

@@ -1,8 +1,12 @@
 """Travel reports against their SQL statements, on generated tables and on the odd-rows copy."""
 
+import re
+
 import pytest
 
+from quarry.operators import travel as operators
 from quarry.plans import travel as plans
+from quarry.sources.tables import TravelTables
 
 from tabletools import assert_same_rows, run_duckdb
 
@@ -73,3 +77,16 @@ def test_missing_pairs_in_blocks_equals_one_block(spark, sf0001):
     blocked = travel.missing_pairs(v, cu, ci, block_cities=300).collect()
     assert sorted(whole) == sorted(blocked)
     assert len(whole) > 0
+
+
+def _plan(rows) -> str:
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [operators.incomplete_coverage, operators.complete_coverage])
+def test_coverage_meets_customers_with_distinct_visits(spark, sf0001, job):
+    """A customer with very many visits brings one row per city to the join, not one per visit."""
+    t = TravelTables(spark, sf0001)
+    plan = _plan(job(t.visits, t.customers, t.cities))
+    below_join = plan[re.search(r"Join \w+, \(customer_id", plan).end():].splitlines()[1]
+    assert "Aggregate [customer_id" in below_join and "city_id" in below_join
