@@ -65,6 +65,7 @@ CASES = [
     (travel.repeat_visitors, travel.REPEAT_VISITORS_SQL),
     (travel.city_gender_breakdown, travel.CITY_GENDER_BREAKDOWN_SQL),
     (travel.cities_not_visited_by_all, travel.CITIES_NOT_VISITED_BY_ALL_SQL),
+    (travel.cities_visited_by_all, travel.CITIES_VISITED_BY_ALL_SQL),
     (travel.customer_visit_share, travel.CUSTOMER_VISIT_SHARE_SQL),
     (travel.customer_total_expense, travel.CUSTOMER_TOTAL_EXPENSE_SQL),
     (travel.customer_first_visit, travel.CUSTOMER_FIRST_VISIT_SQL),
