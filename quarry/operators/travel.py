@@ -12,6 +12,7 @@ Design rules, chosen for very large, skewed fact tables:
 * Aggregate the fact table before joining it to a dimension. Spark's partial (map-side)
   aggregation makes a hot key (one account may hold a third of all visits) cost one row per
   task before the shuffle, and the join then sees one row per key instead of one per visit.
+  Spend per customer is the exception (see ``customer_spend``).
 * Dimensions are joined without broadcast hints: adaptive execution broadcasts a side only
   when its measured size is below the threshold and otherwise splits skewed partitions.
 * Grand totals are one-row scalar subqueries, never an unpartitioned window.
@@ -273,15 +274,13 @@ def customer_spend(visits: DataFrame, cities: DataFrame, by: tuple[str | Column,
     """Sum of city expense over visits per customer id (and optional extra grouping columns).
 
     Visits to unknown cities add nothing, repeat visits add again, and a repeated city row adds
-    its own expense. Visits are first reduced to one row per (customer, extra keys, city).
+    its own expense. Visits meet the city rows before any grouping: most customers rarely see a city
+    twice, so one row per customer and city would hardly be fewer, and take a task's memory twice.
     """
-    keys = [F.col("customer_id"), *[F.col(b) if isinstance(b, str) else b for b in by]]
-    pairs = visits.groupBy(*keys, "city_id_visited").agg(_rows().alias("n"))
-    key_names = [k for k in pairs.columns if k not in ("city_id_visited", "n")]
     return (
-        pairs.join(_city_expense(cities), "city_id_visited")
-        .groupBy(*key_names)
-        .agg(F.sum(F.col("n") * F.col("expense")).alias("total_expenditure"))
+        visits.join(_city_expense(cities), "city_id_visited")
+        .groupBy("customer_id", *by)
+        .agg(F.sum("expense").alias("total_expenditure"))
     )
 
 

@@ -90,3 +90,9 @@ def test_coverage_meets_customers_with_distinct_visits(spark, sf0001, job):
     plan = _plan(job(t.visits, t.customers, t.cities))
     below_join = plan[re.search(r"Join \w+, \(customer_id", plan).end():].splitlines()[1]
     assert "Aggregate [customer_id" in below_join and "city_id" in below_join
+
+
+def test_yearly_expense_groups_once(spark, sf0001):
+    """Visits are grouped by customer and year alone, so no task holds a second, larger table of groups."""
+    t = TravelTables(spark, sf0001)
+    assert _plan(operators.customer_yearly_expense(t.visits, t.cities)).count("Aggregate [") == 1
