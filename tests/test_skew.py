@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans import quality, travel
+from quarry.plans import quality, refresh, travel
 from quarry.session import new_work_dir
 
 from tabletools import assert_same_rows, run_duckdb
@@ -73,6 +73,7 @@ CASES = [
     (travel.city_top_visitors, travel.CITY_TOP_VISITORS_SQL),
     (travel.city_pair_co_visitors, travel.CITY_PAIR_CO_VISITORS_SQL),
     (travel.customer_visit_gaps, travel.CUSTOMER_VISIT_GAPS_SQL),
+    (refresh.travel_report_refresh, refresh.TRAVEL_REPORT_REFRESH_SQL),
     (quality.visit_orphan_references, quality.VISIT_ORPHAN_REFERENCES_SQL),
 ]
 
