@@ -37,6 +37,7 @@ def canonicalize_by_many(titles: DataFrame, rules: DataFrame, order: list[str],
     ranked.write.parquet(f"{folder}/rules")
     ranked = spark.read.parquet(f"{folder}/rules")
 
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Keywords shorter than a run are listed under themselves, which only few rule sets need.
     sizes = [r.size for r in ranked.select(F.least(F.length("word"), F.lit(RUN)).alias("size")).distinct().collect()]
     found = spelled.limit(0).select("spelled", F.lit(None).cast(ranked.schema["rule"].dataType).alias("rule"))
@@ -47,9 +48,12 @@ def canonicalize_by_many(titles: DataFrame, rules: DataFrame, order: list[str],
             continue
         runs = spelled.where(F.length("spelled") >= size).select("spelled", F.explode(_runs(F.col("spelled"), size)).alias("run"))
         held = runs.groupBy("run").agg(F.count("*").alias("titles"))
-        rarest = some.select("word", F.explode(_runs(F.col("word"), size)).alias("run")).join(held, "run")
+        # The counts are few and small beside the runs of all keywords, which therefore are dealt over a fixed number of
+        # tasks and stay there: the outer join lets Spark copy only the counts to them.
+        spread = some.select("word").repartition(tasks, "word")
+        rarest = spread.select("word", F.explode(_runs(F.col("word"), size)).alias("run")).join(held, "run", "left")
         # A keyword with a run that no title has can't match, and neither can the rest of its runs.
-        rarest = rarest.groupBy("word").agg(F.min_by("run", F.struct("titles", "run")).alias("run"), F.count("*").alias("known"))
+        rarest = rarest.groupBy("word").agg(F.min_by("run", F.struct("titles", "run")).alias("run"), F.count("titles").alias("known"))
         listed = some.join(rarest, "word").where(F.col("known") == F.size(_runs(F.col("word"), size))).select("run", "word", "rule")
         listed.write.parquet(f"{folder}/listed-{size}")
         listed = spark.read.parquet(f"{folder}/listed-{size}")

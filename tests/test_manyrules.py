@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import random
 import time
 from collections import Counter
@@ -10,6 +12,7 @@ import pytest
 
 from quarry.operators.manyrules import canonicalize_by_many
 from quarry.plans import titles
+from quarry.session import checkpoint_root
 
 from tabletools import assert_same_rows, run_duckdb
 
@@ -46,3 +49,12 @@ def test_a_hundred_thousand_rules(spark):
     found = canonicalize_by_many(rows, rules, ["priority"])
     assert found.where("canonical_title = expected").count() == 2000
     assert time.perf_counter() - start < 120
+
+
+def test_runs_of_keywords_are_spread_over_tasks(spark):
+    """The keywords meet the counts of the titles' runs in many tasks, however small both are before."""
+    rules = spark.range(5_000).selectExpr("cast(id as int) as priority", "concat('Firm ', id) as keyword", "concat('c', id) as canonical")
+    rows = spark.range(50).selectExpr("concat('Firm ', id) as account_title")
+    canonicalize_by_many(rows, rules, ["priority"])
+    listed = max(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/many-rules-*/listed-3"), key=os.path.getmtime)
+    assert len(glob.glob(f"{listed}/part-*")) > 1
