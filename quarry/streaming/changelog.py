@@ -6,6 +6,7 @@ replayed batch never duplicates output. Progress itself lives in the query's che
 
 * ``Changelog``: the rows a batch updated (update output mode), keyed. The current table is,
   for every key, the rows of the latest batch that touched it.
+* ``Tally``: what a batch adds to the counts of its keys. The current table has every key's sums.
 * ``BatchAppend``: rows appended by each batch; the table is the union of all batches.
 """
 
@@ -121,6 +122,18 @@ class Changelog(_BatchFolders):
         return self._latest(self._since_snapshot(None)).drop(BATCH)
 
 
+class Tally(Changelog):
+    """Keyed counts, to which every micro-batch adds its own; ``current()`` adds them up.
+
+    A batch needs nothing of what was counted before it, so its cost follows its own rows however
+    many keys there are.
+    """
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        counts = [f.name for f in self.schema.fields if f.name not in (*self.key, BATCH)]
+        return rows.groupBy(*self.key).agg(*[F.sum(c).alias(c) for c in counts], F.max(BATCH).alias(BATCH))
+
+
 def run_available(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],

@@ -20,7 +20,7 @@ from quarry.contracts import VISIT
 from quarry.functions.validity import valid_cities, valid_customers, valid_visits
 from quarry.operators.joins import salted_inner_join
 from quarry.operators.travel import breakdown_of_counts, percent_of
-from quarry.streaming.changelog import Changelog, run_available
+from quarry.streaming.changelog import Changelog, Tally, run_available
 
 
 def visit_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -218,7 +218,8 @@ class CityGenderStream(_VisitJob):
     """Visit counts per customer and city, from which visits per city name and gender follow.
 
     Names and genders join only when the report is read, so later corrections of customers and
-    cities count too.
+    cities count too. There are nearly as many pairs of customer and city as visits, too many to keep
+    as the stream's state, so each micro-batch is counted by itself and added to a tally.
     """
 
     output_schema = StructType(
@@ -230,8 +231,16 @@ class CityGenderStream(_VisitJob):
     )
     key = ("customer_id", "city_id_visited")
 
+    def __init__(self, spark: SparkSession, landing: str, work_dir: str, files_per_batch: int = 1):
+        super().__init__(spark, landing, work_dir, files_per_batch)
+        self.log = Tally(spark, f"{work_dir}/tally", self.output_schema, self.key)
+
     def updates(self, visits: DataFrame) -> DataFrame:
-        return visits.groupBy("customer_id", "city_id_visited").agg(F.count(F.lit(1)).alias("n"))
+        return visits.select("customer_id", "city_id_visited")
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Record how many visits of each customer and city a micro-batch brings."""
+        self.log.write(batch.groupBy(*self.key).agg(F.count(F.lit(1)).alias("n")), batch_id)
 
     def result(self, customers: DataFrame, cities: DataFrame) -> DataFrame:
         return breakdown_of_counts(self.log.current(), valid_customers(customers), valid_cities(cities))

@@ -99,3 +99,20 @@ def test_a_snapshot_that_cannot_be_read_is_an_error(spark):
         f.write("not Parquet")
     with pytest.raises(Exception, match="damaged"):
         log.current().collect()
+
+
+def test_city_gender_stream_adds_up_batches_without_state(spark):
+    # Customers, cities and visits below are made up for the test.
+    work = new_work_dir(spark, "stream-gender-test")
+    landing = f"{work}/landing"
+    customers = spark.createDataFrame([(1, "Ash", "M", 30), (2, "Bo", "F", 41)], CUSTOMER.schema)
+    cities = spark.createDataFrame([(10, "Alba", 100), (11, "Alba", 50)], CITY.schema)
+    job = streams.CityGenderStream(spark, landing, f"{work}/job", files_per_batch=1)
+    job.log.compact_every = 2
+    day, logged = date(2020, 1, 1), datetime(2020, 1, 2)
+    for k in range(6):
+        _land(spark, landing, f"f{k}", [_visit(1, 10, day, logged), _visit(1, 11, day, logged), _visit(2, 10 + k % 2, day, logged)])
+        if k % 2:
+            job.run()
+    assert sorted(map(tuple, job.result(customers, cities).collect())) == [("Alba", "F", 6), ("Alba", "M", 12)]
+    assert not job.log._matching(f"{work}/job/checkpoint/state/*")
