@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -13,6 +15,7 @@ from quarry.functions.validity import valid_visits
 from quarry.operators.reach import reach_plan
 from quarry.operators.routes import frequent_routes
 from quarry.plans import appends, database, travel
+from quarry.session import checkpoint_root
 from quarry.sources.tables import TravelTables
 
 
@@ -34,6 +37,12 @@ def test_reach_plan_equals_plain_greedy_choice(spark, looked_at):
     assert reach_plan(spark.createDataFrame([], "customer_id bigint, city_id bigint")).count() == 0
 
 
+def test_reach_plan_needs_few_passes_where_customers_have_few_cities(spark):
+    reach_plan(spark.range(300).selectExpr("id as customer_id", "id % 150 as city_id"))
+    folder = max(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/reach-*"), key=os.path.getmtime)
+    assert len(os.listdir(folder)) <= 6
+
+
 def test_routes_equal_trying_all(spark):
     r = random.Random(5)
     visits = [(c, r.randint(1, 4), date(2024, 1, 1) + timedelta(days=r.randint(0, 5))) for c in range(40) for _ in range(r.randint(1, 6))]
