@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.contracts import GENDERS
+from quarry.operators.joins import filter_join
 
 
 def _rows() -> Column:
@@ -126,18 +127,21 @@ def breakdown_of_counts(pairs: DataFrame, customers: DataFrame, cities: DataFram
 
 
 def _coverage(visits: DataFrame, customers: DataFrame, cities: DataFrame) -> tuple[DataFrame, Column]:
-    """City rows with ``covered``, the number of distinct customer ids that visited the city,
-    and a one-row scalar with the number of distinct customer ids.
+    """City rows with ``covered``, and a one-row scalar with the number of distinct customer ids.
 
     Relational division without a product: a city is covered by everybody exactly when its
-    count of distinct visiting customers equals the number of customers. Visits are made distinct
-    before they meet the customers, so that a hot customer brings one row per city to that join.
-    (Spark would move a semi-join below the distinct, so this is an inner join of different ids.)
+    count of distinct visiting customers equals the number of customers. A city with fewer visits
+    than there are customers can't be, so its ``covered`` is 0 and its visits go no further. The
+    others are made distinct before they meet the customers, so that a hot customer brings one row
+    per city to that join. (Spark would move a semi-join below the distinct, so this is an inner
+    join of different ids.)
     """
     entity_ids = customers.select("customer_id").distinct()
     n_entities = entity_ids.agg(_rows()).scalar()
+    busy = visits.groupBy("city_id_visited").agg(_rows().alias("n")).where(F.col("n") >= n_entities)
     covered = (
-        visits.select("customer_id", F.col("city_id_visited").alias("city_id"))
+        filter_join(visits, busy, ["city_id_visited"])
+        .select("customer_id", F.col("city_id_visited").alias("city_id"))
         .distinct()
         .join(entity_ids, "customer_id")
         .groupBy("city_id")

@@ -96,3 +96,16 @@ def test_yearly_expense_groups_once(spark, sf0001):
     """Visits are grouped by customer and year alone, so no task holds a second, larger table of groups."""
     t = TravelTables(spark, sf0001)
     assert _plan(operators.customer_yearly_expense(t.visits, t.cities)).count("Aggregate [") == 1
+
+
+def test_coverage_settles_rarely_visited_cities_by_their_number_of_visits(spark):
+    """Only a city with at least as many visits as there are customers has its visitors told apart."""
+    customers = spark.createDataFrame([(c, "n", "M", 30) for c in (1, 2, 3)], "customer_id bigint, customer_name string, gender string, age int")
+    cities = spark.createDataFrame([(c, f"city {c}", c) for c in (10, 11, 12, 13)], "city_id bigint, city_name string, expense bigint")
+    # City 10 has too few visits, 11 enough of them by one customer, 12 is visited by everybody.
+    seen = [(1, 10), (2, 10), *[(1, 11)] * 5, (1, 12), (2, 12), (3, 12)]
+    visits = spark.createDataFrame(seen, "customer_id bigint, city_id_visited bigint")
+    per_city, _ = operators._coverage(visits, customers, cities)
+    assert {r.city_id: r.covered for r in per_city.collect()} == {10: 0, 11: 1, 12: 3, 13: 0}
+    assert [r.city_id for r in operators.complete_coverage(visits, customers, cities).collect()] == [12]
+    assert [r.expense for r in operators.incomplete_coverage(visits, customers, cities).collect()] == [10, 11, 13]
