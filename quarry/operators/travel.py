@@ -12,7 +12,8 @@ Design rules, chosen for very large, skewed fact tables:
 * Aggregate the fact table before joining it to a dimension. Spark's partial (map-side)
   aggregation makes a hot key (one account may hold a third of all visits) cost one row per
   task before the shuffle, and the join then sees one row per key instead of one per visit.
-  Spend per customer is the exception (see ``customer_spend``).
+  Pairs of customer and city are the exception: there are nearly as many as visits, so grouping
+  by them fills a task's memory and saves little (see ``customer_spend``).
 * Dimensions are joined without broadcast hints: adaptive execution broadcasts a side only
   when its measured size is below the threshold and otherwise splits skewed partitions.
 * Grand totals are one-row scalar subqueries, never an unpartitioned window.
@@ -102,16 +103,19 @@ def attribute_breakdown(visits: DataFrame, customers: DataFrame, cities: DataFra
     """Visits per city name and customer gender, sorted by name (binary order), then M before F.
 
     Each (visit, customer row, city row) triple counts once; namesake cities merge; no zero rows.
-    The fact table is reduced to one row per (customer, city) before either join.
+    Visits meet the customers one by one and are counted per city and gender from then on.
     """
-    pairs = visits.groupBy("customer_id", "city_id_visited").agg(_rows().alias("n"))
-    return breakdown_of_counts(pairs, customers, cities)
+    each = visits.select("customer_id", "city_id_visited", F.lit(1).cast("long").alias("n"))
+    return breakdown_of_counts(each, customers, cities)
 
 
 def breakdown_of_counts(pairs: DataFrame, customers: DataFrame, cities: DataFrame) -> DataFrame:
-    """``attribute_breakdown`` from the number of visits ``n`` per customer and city."""
+    """``attribute_breakdown`` from numbers of visits ``n`` of customers to cities.
+
+    A hash join holds only customers in memory, where a sort would hold the visits.
+    """
     by_gender = (
-        pairs.join(customers.select("customer_id", "gender"), "customer_id")
+        pairs.join(customers.select("customer_id", "gender").hint("shuffle_hash"), "customer_id")
         .groupBy("city_id_visited", "gender")
         .agg(F.sum("n").alias("n"))
     )
@@ -328,18 +332,14 @@ def edge_events(
     """Each customer's earliest (or latest) visit date with every visit on that date.
 
     The edge date is taken over all of the customer's visits, unknown cities included, before
-    the city join; ties and repeated rows are all kept. Visits are read once, and the rank filter
-    lets every task drop later dates before the shuffle, so a hot customer sends few rows.
+    the city join; ties and repeated rows are all kept. Visits find their customer's edge date by
+    a hash join, which holds one date per customer in memory and not the visits, as ranking them would.
     """
     name = "last_visited" if latest else "first_visited"
-    by_date = Window.partitionBy("customer_id").orderBy(
-        F.desc("date_visited") if latest else F.asc("date_visited")
-    )
-    hits = (
-        visits.select("customer_id", "city_id_visited", "date_visited")
-        .withColumn("date_rank", F.rank().over(by_date))
-        .where(F.col("date_rank") == 1)
-        .drop("date_rank")
+    edge = F.max("date_visited") if latest else F.min("date_visited")
+    edges = visits.groupBy("customer_id").agg(edge.alias("date_visited"))
+    hits = visits.select("customer_id", "city_id_visited", "date_visited").join(
+        edges.hint("shuffle_hash"), ["customer_id", "date_visited"], "left_semi"
     )
     return (
         hits.join(_city_names(cities), "city_id_visited")

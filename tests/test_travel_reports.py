@@ -109,3 +109,10 @@ def test_coverage_settles_rarely_visited_cities_by_their_number_of_visits(spark)
     assert {r.city_id: r.covered for r in per_city.collect()} == {10: 0, 11: 1, 12: 3, 13: 0}
     assert [r.city_id for r in operators.complete_coverage(visits, customers, cities).collect()] == [12]
     assert [r.expense for r in operators.incomplete_coverage(visits, customers, cities).collect()] == [10, 11, 13]
+
+
+def test_stored_reports_hold_no_visits_in_memory(spark, sf0001):
+    """Neither pairs of customer and city nor ranked visits, of which there are as many as visits, fill a task."""
+    t = TravelTables(spark, sf0001)
+    assert "Aggregate [customer_id" not in _plan(operators.attribute_breakdown(t.visits, t.customers, t.cities))
+    assert "Window" not in _plan(operators.edge_events(t.visits, t.customers, t.cities))
