@@ -9,7 +9,7 @@ import pytest
 
 from quarry.contracts import VISIT
 from quarry.session import new_work_dir
-from quarry.streaming.journeys import JourneyStream
+from quarry.streaming.journeys import JourneyStream, join_spans
 
 START = date(2021, 1, 1)
 
@@ -102,3 +102,13 @@ def test_no_visits_give_no_journeys(spark):
     job.run()
     job.finish()
     assert _rows(job.result()) == []
+
+
+def test_parts_of_journeys_merge_without_a_join(spark):
+    day = lambda n: START + timedelta(n)
+    rows = [(1, day(0), day(9), 10, 2), (1, day(3), day(3), 11, 1), (1, day(16), day(16), 10, 1), (1, day(24), day(24), 10, 1), (2, day(1), day(1), 10, 1)]
+    parts = spark.createDataFrame(rows, "customer_id bigint, journey_start date, journey_end date, city_id_visited bigint, visits bigint")
+    merged = join_spans(parts)
+    assert "Join" not in merged._jdf.queryExecution().optimizedPlan().toString()
+    first = (1, day(0), day(16))
+    assert _rows(merged) == [(*first, 10, 3), (*first, 11, 1), (1, day(24), day(24), 10, 1), (2, day(1), day(1), 10, 1)]
